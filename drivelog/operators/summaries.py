@@ -82,6 +82,12 @@ def encounter_counts(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     )
 
 
+def encounter_counts_with_frames(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The six summary counts per recording, without building the encounter lists."""
+    counts = encounter_counts(frames, block_size)
+    return counts.join(frame_counts(frames), "record_name").select("record_name", *S.COUNT_COLUMNS)
+
+
 def summarize(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """One summary per recording with current frames.
 
