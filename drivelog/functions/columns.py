@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from drivelog.schema import NO_SIGNAL
 
-_EPOCH_DAY = F.lit("1970-01-01").cast("date")
 
 # Digits with an optional sign, white space around them allowed.
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
+def _epoch_day() -> Column:
+    return F.lit("1970-01-01").cast("date")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -26,7 +29,7 @@ def is_number(c: Column | str) -> Column:
 def epoch_day(c: Column | str) -> Column:
     """The UTC date of epoch seconds (null for null, NaN or out of range)."""
     seconds = F.when(is_number(_col(c)), _col(c)).try_cast("bigint")
-    return F.date_add(_EPOCH_DAY, F.floor(seconds / 86400).try_cast("int"))
+    return F.date_add(_epoch_day(), F.floor(seconds / 86400).try_cast("int"))
 
 
 def epoch_text(c: Column | str) -> Column:
@@ -44,7 +47,7 @@ def epoch_text(c: Column | str) -> Column:
     clock = F.concat_ws(
         ":", two(F.floor(of_day / 3600)), two(F.floor(of_day / 60) % 60), two(of_day % 60)
     )
-    day = F.date_add(_EPOCH_DAY, F.floor(seconds / 86400).try_cast("int"))
+    day = F.date_add(_epoch_day(), F.floor(seconds / 86400).try_cast("int"))
     return F.when(day.isNotNull(), F.concat(day.cast("string"), F.lit(" "), clock))
 
 
