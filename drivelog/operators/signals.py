@@ -79,14 +79,12 @@ def signal_interval_durations(
     )
 
 
-def legacy_signal_intervals(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Signal intervals as the original job paired them, mis-pairings included.
+def signal_boundaries(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The frames the original job marked as signal boundaries, numbered ``k`` from 0 per recording.
 
-    The original job marked boundary frames and paired them in frame order, first with second,
-    third with fourth. A run of two or more frames gives two boundaries (its first and last frame);
-    a one-frame run gives one boundary when it lies strictly inside the recording, or when it is
-    the recording's only frame, and none at either edge. So a one-frame run in mid-recording
-    shifts the pairing of every later boundary; an unpaired last boundary is dropped.
+    A run of two or more frames gives two boundaries (its first and last frame); a one-frame run
+    gives one boundary when it lies strictly inside the recording, or when it is the recording's
+    only frame, and none at either edge. Columns: record_name, pos, seq, ts, k.
     """
     r = signal_runs(frames, block_size).where(F.col("indicator") == 1)
     single = F.col("frames") == 1
@@ -103,9 +101,19 @@ def legacy_signal_intervals(frames: DataFrame, block_size: int = BLOCK_SIZE) ->
         F.col("end_seq").alias("seq"),
         F.col("end_ts").alias("ts"),
     )
-    bounds = ordinal(
+    return ordinal(
         firsts.unionByName(lasts), ["record_name"], [block_of("pos", block_size)], [F.col("pos")], "k"
     )
+
+
+def legacy_signal_intervals(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Signal intervals as the original job paired them, mis-pairings included.
+
+    The original job paired boundary frames (see :func:`signal_boundaries`) in frame order, first
+    with second, third with fourth. So a one-frame run in mid-recording shifts the pairing of
+    every later boundary; an unpaired last boundary is dropped.
+    """
+    bounds = signal_boundaries(frames, block_size)
     point = F.struct("pos", "seq", "ts")
     pairs = (
         bounds.groupBy("record_name", F.floor(F.col("k") / 2).alias("pair"))

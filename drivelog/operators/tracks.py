@@ -62,6 +62,24 @@ def annotate_track_extents(frames: DataFrame) -> DataFrame:
     )
 
 
+def multi_frame_tracks(annotated: DataFrame) -> DataFrame:
+    """Tracks from annotated detections: each track's first sighting, if it spans frame numbers.
+
+    The detection-level route to the same result as :func:`object_tracks`; a track listed more
+    than once in its first frame still gives one row.
+    """
+    first = annotated.where(
+        (F.col("frameID") == F.col("start_frame")) & (F.col("start_frame") != F.col("end_frame"))
+    )
+    return first.select(
+        *TRACK_KEYS,
+        epoch_text("start_ts").alias("start_time"),
+        epoch_text("end_ts").alias("end_time"),
+        "start_frame",
+        "end_frame",
+    ).distinct()
+
+
 def track_durations(frames: DataFrame) -> DataFrame:
     """Per track: seconds between its first and last sighting, frames spanned and detections."""
     return (

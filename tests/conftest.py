@@ -13,6 +13,7 @@ def spark():
         .appName("drivelog-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", ckpt)
         # A zone with daylight saving, so a result that depended on it would show.
         .config("spark.sql.session.timeZone", "America/New_York")

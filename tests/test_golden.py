@@ -81,3 +81,12 @@ def test_frame_slice(golden, a, b, want, block_size):
 def test_unknown_recording_gives_nothing(golden):
     assert fetch_frame_range(golden, "record_b", 0, 999).count() == 0
     assert frame_slice(golden, "record_b", 0, 9).count() == 0
+
+
+def test_detection_route_gives_same_tracks(spark, data_dir):
+    from drivelog.operators.tracks import annotate_track_extents, multi_frame_tracks
+    from drivelog.sources.tables import read_frames
+    from tests.helpers import rows_of
+
+    frames = read_frames(spark, f"{data_dir}/sf0.01")
+    assert rows_of(multi_frame_tracks(annotate_track_extents(frames))) == rows_of(object_tracks(frames))
