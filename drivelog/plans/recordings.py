@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drivelog.functions import epoch_text
 
 from drivelog.operators import current, detections, frames as frame_ops, signals, tracks
 from drivelog.sources.tables import read_frames
@@ -123,6 +126,14 @@ def signal_intervals_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame
     return signals.signal_intervals(read_frames(spark, tables_dir), min_frames=1)
 
 
+def signal_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The frames the original job marked as signal boundaries, numbered per recording."""
+    return signals.signal_boundaries(read_frames(spark, tables_dir)).select(
+        "record_name", F.col("k").alias("ordinal"), F.col("pos").alias("frame_pos"),
+        F.col("seq").alias("sequenceNum"), epoch_text("ts").alias("time_text"),
+    )
+
+
 def legacy_signal_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signal intervals paired the way the original job paired boundaries."""
     return signals.legacy_signal_intervals(read_frames(spark, tables_dir))
