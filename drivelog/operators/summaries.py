@@ -68,24 +68,26 @@ def encounter_timeline(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     )
 
 
-def encounter_counts(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Per recording with current frames: counts of each encounter kind, zeros where none."""
+def encounter_counts_with_frames(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The six summary counts per recording with current frames, without the encounter lists."""
     counts = encounters(frames, block_size).groupBy("record_name").agg(
         *[F.count_if(F.col("kind") == k).alias(f"{k}_count") for k in S.KINDS]
     )
-    recordings = frame_counts(frames).select("record_name")
-    out = recordings.join(counts, "record_name", "left")
+    out = frame_counts(frames).join(counts, "record_name", "left")
     filled = [F.coalesce(f"{k}_count", F.lit(0)).cast("bigint").alias(f"{k}_count") for k in S.KINDS]
-    out = out.select("record_name", *filled)
-    return out.withColumn(
+    out = out.select("record_name", "frame_count", *filled)
+    out = out.withColumn(
         "object_encounter_count", F.col("pedestrian_count") + F.col("vehicle_count") + F.col("bicycle_count")
     )
+    return out.select("record_name", *S.COUNT_COLUMNS)
 
 
-def encounter_counts_with_frames(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The six summary counts per recording, without building the encounter lists."""
-    counts = encounter_counts(frames, block_size)
-    return counts.join(frame_counts(frames), "record_name").select("record_name", *S.COUNT_COLUMNS)
+def encounter_counts(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Per recording with current frames: counts of each encounter kind, zeros where none.
+
+    Other and lower-case types are not counted; traffic lights are not part of the total.
+    """
+    return encounter_counts_with_frames(frames, block_size).drop("frame_count")
 
 
 def summarize(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
