@@ -80,7 +80,7 @@ def signal_interval_durations(
 
 
 def signal_boundaries(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The frames the original job marked as signal boundaries, numbered ``k`` from 0 per recording.
+    """The frames the earlier summary job marked as signal boundaries, numbered ``k`` from 0 per recording.
 
     A run of two or more frames gives two boundaries (its first and last frame); a one-frame run
     gives one boundary when it lies strictly inside the recording, or when it is the recording's
@@ -107,9 +107,9 @@ def signal_boundaries(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
 
 
 def legacy_signal_intervals(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Signal intervals as the original job paired them, mis-pairings included.
+    """Signal intervals as the earlier summary job paired them, mis-pairings included.
 
-    The original job paired boundary frames (see :func:`signal_boundaries`) in frame order, first
+    That job paired boundary frames (see :func:`signal_boundaries`) in frame order, first
     with second, third with fourth. So a one-frame run in mid-recording shifts the pairing of
     every later boundary; an unpaired last boundary is dropped.
     """

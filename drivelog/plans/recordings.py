@@ -127,7 +127,7 @@ def signal_intervals_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def signal_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The frames the original job marked as signal boundaries, numbered per recording."""
+    """The frames the earlier summary job marked as signal boundaries, numbered per recording."""
     return signals.signal_boundaries(read_frames(spark, tables_dir)).select(
         "record_name", F.col("k").alias("ordinal"), F.col("pos").alias("frame_pos"),
         F.col("seq").alias("sequenceNum"), epoch_text("ts").alias("time_text"),
@@ -135,7 +135,7 @@ def signal_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def legacy_signal_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Signal intervals paired the way the original job paired boundaries."""
+    """Signal intervals paired the way the earlier summary job paired boundaries."""
     return signals.legacy_signal_intervals(read_frames(spark, tables_dir))
 
 
