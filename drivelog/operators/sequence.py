@@ -37,6 +37,7 @@ def runs(
     value: str,
     carry: Sequence[str] = (),
     block_size: int = BLOCK_SIZE,
+    keep: DataFrame | None = None,
 ) -> DataFrame:
     """Maximal runs of adjacent rows (in ``pos`` order within ``group``) with equal ``value``.
 
@@ -63,6 +64,8 @@ def runs(
         *[F.min_by(c, pos).alias(f"start_{c}") for c in carry],
         *[F.max_by(c, pos).alias(f"end_{c}") for c in carry],
     )
+    if keep is not None:
+        pieces = pieces.join(keep.select(*group), group, "left_semi")
     pieces = pieces.withColumn(
         "_pieces", F.max("_piece").over(Window.partitionBy(*group, "_block"))
     ).withColumn("_first", F.col("_piece") == 1).withColumn("_last", F.col("_piece") == F.col("_pieces"))

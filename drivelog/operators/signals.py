@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivelog.functions import epoch_text, has_signal, is_number
-from drivelog.operators.current import LOAD_KEYS, current_frames, keep_latest
+from drivelog.operators.current import LOAD_KEYS, current_frames, keep_latest, latest_loads
 from drivelog.operators.sequence import BLOCK_SIZE, block_of, ordinal, runs
 from drivelog.schema import MIN_SIGNAL_FRAMES
 
@@ -37,8 +37,10 @@ def signal_runs(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     Columns: record_name, loaded_at, indicator, start_pos, end_pos, frames, start_seq, end_seq,
     start_ts, end_ts, at_start, at_end.
     """
-    found = runs(signal_frames(frames), LOAD_KEYS, "frame_pos", "indicator", ["seq", "ts"], block_size)
-    return keep_latest(found, frames)
+    return runs(
+        signal_frames(frames), LOAD_KEYS, "frame_pos", "indicator", ["seq", "ts"], block_size,
+        keep=latest_loads(frames),
+    )
 
 
 def _as_intervals(r: DataFrame) -> DataFrame:

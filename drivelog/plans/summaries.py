@@ -104,13 +104,21 @@ def stale_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.stale_summaries(read_stored_summaries(spark, tables_dir), summaries.encounter_counts_with_frames(frames))
 
 
-def refresh_summaries(spark: SparkSession, frames: DataFrame, stored_path: str, out_dir: str) -> DataFrame:
+def refresh_summaries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recompute summaries of recordings loaded after their latest stored summary (or never
-    summarised), upsert them into the stored summaries at ``stored_path`` and write the result
-    to ``out_dir``. Returns the recomputed summaries.
+    summarised) and upsert them into the stored summaries.
+
+    The updated stored-summaries table (each refreshed recording's documents replaced) is written
+    to ``out_dir`` (a fresh folder under the checkpoint root by default). Returns the refreshed
+    summaries.
     """
-    docs = spark.read.parquet(stored_path)
+    target = out_dir or fresh_dir(spark, "refreshed-summaries")
+    return refresh_stored_summaries(read_frames(spark, tables_dir), read_stored_summaries(spark, tables_dir), target)
+
+
+def refresh_stored_summaries(frames: DataFrame, docs: DataFrame, out_path: str) -> DataFrame:
+    """Upsert fresh summaries of the recordings that need one into ``docs``, written to ``out_path``."""
     todo = stored.needs_refresh(frames, docs)
     fresh = summaries.summarize(frames.join(todo, "record_name", "left_semi"))
-    written = upsert_summaries(fresh, docs, out_dir)
+    written = upsert_summaries(fresh, docs, out_path)
     return written.join(todo, "record_name", "left_semi").select(*fresh.columns)
