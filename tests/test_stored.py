@@ -71,3 +71,15 @@ def test_merge_and_stale(spark, docs):
     assert got["rec_a"] == ("stale", ["frame_count"])
     same = {r.record_name: r.status for r in stored.stale_summaries(docs, fresh).collect()}
     assert same["rec_a"] == "match"
+
+
+def test_json_documents_match_stored_fields(spark, data_dir):
+    from drivelog.sources.tables import read_stored_summaries
+
+    docs = read_stored_summaries(spark, f"{data_dir}/odd")
+    latest = {r.record_name: r.asDict(recursive=True) for r in stored.latest_documents(docs).collect()}
+    out = {r.record_name: json.loads(r.document) for r in stored.summaries_to_json(docs).collect()}
+    assert set(out) == set(latest)
+    for name, parsed in out.items():
+        want = {k: latest[name][k] for k in S.SUMMARY_COLUMNS}
+        assert parsed == want, name
