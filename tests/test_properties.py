@@ -81,3 +81,20 @@ def test_tracks_match_brute_force(spark, frames):
             lo, hi = want.get((i, t), (seq, seq))
             want[(i, t)] = (min(lo, seq), max(hi, seq))
     assert got == {k: v for k, v in want.items() if v[0] != v[1]}
+
+
+def test_results_survive_repartitioning_and_other_recordings(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from drivelog.operators.summaries import encounter_timeline, summarize
+    from drivelog.sources.tables import read_frames
+    from tests.helpers import rows_of
+
+    frames = read_frames(spark, f"{data_dir}/sf0.001")
+    base = rows_of(summarize(frames))
+    assert rows_of(summarize(frames.repartition(11, "frame_pos"))) == base
+    assert rows_of(encounter_timeline(frames.repartition(5))) == rows_of(encounter_timeline(frames))
+    names = sorted(r.record_name for r in frames.select("record_name").distinct().collect())
+    dropped = names[0]
+    without = summarize(frames.where(F.col("record_name") != dropped))
+    assert rows_of(without) == rows_of(summarize(frames).where(F.col("record_name") != dropped))
