@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from drivelog.functions import epoch_text, is_number
 from drivelog.operators.current import LOAD_KEYS, current_frames
-from drivelog.operators.sequence import BLOCK_SIZE, nulls_last_bucket, ordinal, with_previous
+from drivelog.operators.sequence import BLOCK_SIZE, ordinal, with_previous
 
 
 def _latest(per_load: DataFrame, cols: list[str]) -> DataFrame:

@@ -1,7 +1,6 @@
 """Signal runs on letter patterns, one recording per pattern (frames numbered from 0)."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from drivelog.operators.signals import legacy_signal_intervals, signal_intervals, signal_transitions
 from tests.helpers import frame, frames_df, pattern_frames
