@@ -70,7 +70,13 @@ def load_aggregates(frames: DataFrame) -> DataFrame:
 
 
 def maintain_load_aggregates(stream: DataFrame, out_root: str, checkpoint: str, lateness: str = "1 hour") -> None:
-    """Keep per-load aggregates current: every micro-batch writes the groups it changed."""
+    """Keep per-load aggregates current: every micro-batch writes the groups it changed.
+
+    Frames arrive in ``loaded_at`` order, a load possibly spread over several micro-batches. The
+    state of a load is dropped once the watermark (the greatest ``loaded_at`` seen minus
+    ``lateness``) reaches it, so ``lateness`` must be positive and a load's frames must all have
+    arrived before frames of a load later by more than ``lateness`` do.
+    """
     agg = load_aggregates(stream.withWatermark("loaded_at", lateness))
 
     def process(batch: DataFrame, batch_id: int) -> None:
