@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from drivelog.functions import epoch_text, is_number
 from drivelog.operators.current import LOAD_KEYS, current_frames
-from drivelog.operators.sequence import BLOCK_SIZE, ordinal, with_previous
+from drivelog.operators.ordering import group_position
+from drivelog.operators.sequence import BLOCK_SIZE, with_previous
 
 
 def _latest(per_load: DataFrame, cols: list[str]) -> DataFrame:
@@ -62,22 +63,16 @@ def recording_time_span(frames: DataFrame) -> DataFrame:
     )
 
 
-def number_frames(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def number_frames(frames: DataFrame) -> DataFrame:
     """Each current frame's 0-based rank in its recording by sequenceNum (nulls last), then frame_pos.
 
-    For sources whose file order cannot be trusted. Ranks are computed per bucket of sequence
-    numbers (frames without one are bucketed by position) and offset by earlier buckets.
+    For sources whose file order cannot be trusted. A recorder may repeat one sequence number
+    over many frames, so the rank comes from a range-partitioned sort rather than from buckets
+    of sequence numbers.
     """
     cur = current_frames(frames).select("record_name", "frame_pos", "sequenceNum")
-    blocks = [
-        F.col("sequenceNum").isNull().cast("int"),
-        F.coalesce(
-            F.floor(F.col("sequenceNum") / F.lit(block_size)),
-            F.floor(F.col("frame_pos") / F.lit(block_size)),
-        ).cast("bigint"),
-    ]
     order = [F.col("sequenceNum").asc_nulls_last(), F.col("frame_pos").asc()]
-    return ordinal(cur, ["record_name"], blocks, order, "ordinal").select(
+    return group_position(cur, ["record_name"], order, "ordinal").select(
         "record_name", "frame_pos", "sequenceNum", "ordinal"
     )
 

@@ -70,3 +70,15 @@ def test_nulls_last_bucket(spark):
     df = spark.createDataFrame([(None,), (5,), (-5,)], "x bigint")
     got = [r.b for r in df.select(nulls_last_bucket("x", 4).alias("b")).collect()]
     assert got == [(1 << 63) - 1, 1, -2]
+
+
+@pytest.mark.parametrize("parts", [1, 4, 16])
+def test_group_position_matches_row_number(spark, seq, parts):
+    from drivelog.operators.ordering import group_position
+
+    # One value repeated over most rows, as a recorder stuck on one sequence number would write.
+    skewed = seq.withColumn("v", F.when(F.col("pos") % 5 != 0, F.lit(2)).otherwise(F.col("v")))
+    order = [F.col("v").asc_nulls_last(), F.col("pos")]
+    got = group_position(skewed, ["g"], order, "k", partitions=parts).select("g", "pos", "k")
+    want = skewed.select("g", "pos", (F.row_number().over(Window.partitionBy("g").orderBy(*order)) - 1).alias("k"))
+    assert sorted(got.collect()) == sorted(want.collect())
