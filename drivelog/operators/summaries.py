@@ -9,15 +9,13 @@ from drivelog import schema as S
 from drivelog.functions import class_label, epoch_day, is_number
 from drivelog.operators.current import LOAD_KEYS
 from drivelog.operators.frames import frame_counts
-from drivelog.operators.sequence import BLOCK_SIZE, nulls_first_bucket, ordinal
+from drivelog.operators.ordering import group_position
+from drivelog.operators.sequence import BLOCK_SIZE, ordinal
 from drivelog.operators.signals import signal_intervals
 from drivelog.operators.tracks import object_tracks
 
 ENCOUNTER_COLUMNS = ["record_name", "kind", "id", "start_pos", "start_frame", "end_frame", "start_time", "end_time"]
 
-# Sequence numbers per bucket when numbering encounters within a recording.
-ORDER_BUCKET = 4096
-
 
 def encounters(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Every encounter in one flat table: signal intervals and tracks of the reported classes.
@@ -54,15 +52,8 @@ def encounters(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
 
 def encounter_timeline(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """All encounters, numbered within (record_name, kind) by start_frame, end_frame, id, start_pos."""
-    order = [
-        F.col(c).asc_nulls_first() for c in ("start_frame", "end_frame", "id", "start_pos")
-    ]
-    # Encounters with a null start_frame sort first, among themselves by end_frame.
-    blocks = [
-        F.col("start_frame").isNotNull().cast("int"),
-        nulls_first_bucket(F.coalesce("start_frame", "end_frame"), ORDER_BUCKET),
-    ]
-    numbered = ordinal(encounters(frames, block_size), ["record_name", "kind"], blocks, order, "ordinal", 1)
+    order = [F.col(c).asc_nulls_first() for c in ("start_frame", "end_frame", "id", "start_pos")]
+    numbered = group_position(encounters(frames, block_size), ["record_name", "kind"], order, "ordinal", 1)
     return numbered.select(
         "record_name", "kind", "ordinal", "id", "start_pos", "start_frame", "end_frame", "start_time", "end_time"
     )

@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 from drivelog.functions import epoch_text
 from drivelog.operators.current import LOAD_KEYS, keep_latest
 from drivelog.operators.detections import DETECTION_COLUMNS, drop_incomplete, load_detections
-from drivelog.operators.sequence import nulls_first_bucket, ordinal
+from drivelog.operators.ordering import group_position
 
 TRACK_KEYS = ["record_name", "id", "type"]
 TRACK_COLUMNS = ["record_name", "id", "type", "start_time", "end_time", "start_frame", "end_frame"]
 
-# Sequence numbers per bucket when numbering tracks within a recording.
-ORDER_BUCKET = 4096
-
 
 def track_extents(frames: DataFrame) -> DataFrame:
     """Extent of every (id, type) group of current complete detections, one-frame groups included.
@@ -117,14 +114,8 @@ def duplicate_first_frame_tracks(frames: DataFrame) -> DataFrame:
 
 def number_tracks(tracks: DataFrame, name: str = "position", base: int = 1) -> DataFrame:
     """Number tracks within their recording by start_frame, end_frame, then id (nulls first)."""
-    return ordinal(
-        tracks,
-        ["record_name"],
-        [nulls_first_bucket("start_frame", ORDER_BUCKET)],
-        [F.col("start_frame").asc_nulls_first(), F.col("end_frame").asc_nulls_first(), F.col("id").asc_nulls_first()],
-        name,
-        base,
-    )
+    order = [F.col("start_frame").asc_nulls_first(), F.col("end_frame").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    return group_position(tracks, ["record_name"], order, name, base)
 
 
 def filter_class(frames: DataFrame, cls: str = "PEDESTRIAN") -> DataFrame:
