@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 # Positions per block. A block is sorted in one task, so this bounds the rows of any one sort.
 BLOCK_SIZE = 1 << 18
 
-_LONG_MIN = -(1 << 63)
 
 
 def block_of(pos: Column | str, block_size: int = BLOCK_SIZE) -> Column:
@@ -139,18 +138,6 @@ def ordinal(
     )
 
 
-def nulls_first_bucket(c: Column | str, width: int) -> Column:
-    """A bucket for ``c`` ascending with nulls first: null maps below every value."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.floor(c / F.lit(width)).cast("bigint"), F.lit(_LONG_MIN))
-
-
-def nulls_last_bucket(c: Column | str, width: int) -> Column:
-    """A bucket for ``c`` ascending with nulls last: null maps above every value."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.floor(c / F.lit(width)).cast("bigint"), F.lit((1 << 63) - 1))
-
-
 def with_previous(
     df: DataFrame,
     group: Sequence[str],

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from drivelog.operators.ordering import global_position
-from drivelog.operators.sequence import nulls_last_bucket, ordinal, runs, with_previous
+from drivelog.operators.sequence import ordinal, runs, with_previous
 
 
 @pytest.fixture(scope="module")
@@ -66,12 +66,6 @@ def test_global_position_matches_row_number(seq, parts):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_nulls_last_bucket(spark):
-    df = spark.createDataFrame([(None,), (5,), (-5,)], "x bigint")
-    got = [r.b for r in df.select(nulls_last_bucket("x", 4).alias("b")).collect()]
-    assert got == [(1 << 63) - 1, 1, -2]
-
-
 @pytest.mark.parametrize("parts", [1, 4, 16])
 def test_group_position_matches_row_number(spark, seq, parts):
     from drivelog.operators.ordering import group_position
