@@ -9,6 +9,7 @@ block (a bounded sort), and then combine per-block results, which are small: a f
   runs that cross block edges.
 - :func:`ordinal` numbers rows within a group by an order, from per-block row numbers plus the
   running count of earlier blocks.
+- :func:`with_previous` attaches the previous row of a group, crossing block edges.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 BLOCK_SIZE = 1 << 18
 
 
-
 def block_of(pos: Column | str, block_size: int = BLOCK_SIZE) -> Column:
     """The block of a non-negative position: ``pos div block_size``."""
     pos = F.col(pos) if isinstance(pos, str) else pos
@@ -45,7 +45,8 @@ def runs(
     row: the group columns, ``value``, ``start_pos``, ``end_pos``, ``frames`` (rows in the run),
     ``start_<c>`` and ``end_<c>`` for every carried column (taken from the run's first and last
     row, nulls kept), and ``at_start`` / ``at_end``, whether the run holds the group's first or
-    last row.
+    last row. ``keep``, a table of group keys, restricts the result to those groups; it is applied
+    to the per-block pieces, so both halves of the stitching below share one scan and shuffle.
     """
     group = list(group)
     b = df.select(*group, pos, value, *carry, block_of(pos, block_size).alias("_block"))
