@@ -6,7 +6,8 @@ helpers here cut each group into blocks of consecutive positions, do the ordered
 block (a bounded sort), and then combine per-block results, which are small: a few rows per block.
 
 - :func:`runs` finds maximal runs of equal value along a position (gaps and islands), stitching
-  runs that cross block edges.
+  runs that cross block edges; its two phases, :func:`block_pieces` and :func:`stitch_pieces`,
+  also serve streams that recompute only the blocks a micro-batch touched.
 - :func:`ordinal` numbers rows within a group by an order, from per-block row numbers plus the
   running count of earlier blocks.
 - :func:`with_previous` attaches the previous row of a group, crossing block edges.
@@ -29,24 +30,20 @@ def block_of(pos: Column | str, block_size: int = BLOCK_SIZE) -> Column:
     return F.floor(pos / F.lit(block_size)).cast("bigint")
 
 
-def runs(
+def block_pieces(
     df: DataFrame,
     group: Sequence[str],
     pos: str,
     value: str,
     carry: Sequence[str] = (),
     block_size: int = BLOCK_SIZE,
-    keep: DataFrame | None = None,
 ) -> DataFrame:
-    """Maximal runs of adjacent rows (in ``pos`` order within ``group``) with equal ``value``.
+    """Runs of equal ``value`` inside each block of positions: the first phase of :func:`runs`.
 
-    ``pos`` must be unique and non-null within a group, and ``value`` non-null. Adjacent means
-    consecutive in ``pos`` order; gaps between positions do not split a run. Each run gives one
-    row: the group columns, ``value``, ``start_pos``, ``end_pos``, ``frames`` (rows in the run),
-    ``start_<c>`` and ``end_<c>`` for every carried column (taken from the run's first and last
-    row, nulls kept), and ``at_start`` / ``at_end``, whether the run holds the group's first or
-    last row. ``keep``, a table of group keys, restricts the result to those groups; it is applied
-    to the per-block pieces, so both halves of the stitching below share one scan and shuffle.
+    One row per piece: the group columns, ``_block``, ``_piece`` (1.. within the block),
+    ``value``, ``start_pos``, ``end_pos``, ``frames``, ``start_<c>`` / ``end_<c>``, and ``_first`` /
+    ``_last`` (the piece holds the block's first / last row). A block's pieces depend only on that
+    block's rows, so they can be recomputed for some blocks alone.
     """
     group = list(group)
     b = df.select(*group, pos, value, *carry, block_of(pos, block_size).alias("_block"))
@@ -64,12 +61,22 @@ def runs(
         *[F.min_by(c, pos).alias(f"start_{c}") for c in carry],
         *[F.max_by(c, pos).alias(f"end_{c}") for c in carry],
     )
-    if keep is not None:
-        pieces = pieces.join(keep.select(*group), group, "left_semi")
-    pieces = pieces.withColumn(
-        "_pieces", F.max("_piece").over(Window.partitionBy(*group, "_block"))
-    ).withColumn("_first", F.col("_piece") == 1).withColumn("_last", F.col("_piece") == F.col("_pieces"))
+    return _mark_edges(pieces, group)
 
+
+def _mark_edges(pieces: DataFrame, group: list[str]) -> DataFrame:
+    count = F.max("_piece").over(Window.partitionBy(*group, "_block"))
+    return pieces.withColumn("_first", F.col("_piece") == 1).withColumn("_last", F.col("_piece") == count)
+
+
+def stitch_pieces(pieces: DataFrame, group: Sequence[str], value: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Join block pieces into maximal runs: the second phase of :func:`runs`.
+
+    Pieces that touch neither edge of their block are whole runs already. Only a block's first
+    and last piece can continue across its edges: at most two per block, so ordering them per
+    group touches a few rows per block, and even the largest group stays small here.
+    """
+    group = list(group)
     out_cols = [*group, value, "start_pos", "end_pos", "frames"]
     out_cols += [f"start_{c}" for c in carry] + [f"end_{c}" for c in carry]
 
@@ -77,8 +84,6 @@ def runs(
         *out_cols, F.lit(False).alias("at_start"), F.lit(False).alias("at_end")
     )
 
-    # At most two edge pieces per block: the block's first and last. Ordering them per group
-    # touches a few rows per block, so even the largest group stays small here.
     edges = pieces.where(F.col("_first") | F.col("_last"))
     by_pos = Window.partitionBy(*group).orderBy("start_pos")
     joins_prev = (
@@ -110,6 +115,31 @@ def runs(
     return interior.unionByName(chained.select(*out_cols, "at_start", "at_end"))
 
 
+def runs(
+    df: DataFrame,
+    group: Sequence[str],
+    pos: str,
+    value: str,
+    carry: Sequence[str] = (),
+    block_size: int = BLOCK_SIZE,
+    keep: DataFrame | None = None,
+) -> DataFrame:
+    """Maximal runs of adjacent rows (in ``pos`` order within ``group``) with equal ``value``.
+
+    ``pos`` must be unique and non-null within a group, and ``value`` non-null. Adjacent means
+    consecutive in ``pos`` order; gaps between positions do not split a run. Each run gives one
+    row: the group columns, ``value``, ``start_pos``, ``end_pos``, ``frames`` (rows in the run),
+    ``start_<c>`` and ``end_<c>`` for every carried column (taken from the run's first and last
+    row, nulls kept), and ``at_start`` / ``at_end``, whether the run holds the group's first or
+    last row. ``keep``, a table of group keys, restricts the result to those groups; it is applied
+    to the block pieces, so both halves of the stitching share one scan and shuffle.
+    """
+    pieces = block_pieces(df, group, pos, value, carry, block_size)
+    if keep is not None:
+        pieces = pieces.join(keep.select(*group), list(group), "left_semi")
+    return stitch_pieces(pieces, group, value, carry)
+
+
 def ordinal(
     df: DataFrame,
     group: Sequence[str],

@@ -43,7 +43,8 @@ def signal_runs(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     )
 
 
-def _as_intervals(r: DataFrame) -> DataFrame:
+def intervals_of_runs(r: DataFrame) -> DataFrame:
+    """Signal runs (from :func:`signal_runs`) as interval rows with formatted times."""
     return r.select(
         "record_name",
         "start_pos",
@@ -64,7 +65,7 @@ def signal_intervals(
     car time), not from the least and greatest values inside the run.
     """
     r = signal_runs(frames, block_size).where((F.col("indicator") == 1) & (F.col("frames") >= min_frames))
-    return _as_intervals(r)
+    return intervals_of_runs(r)
 
 
 def signal_interval_durations(

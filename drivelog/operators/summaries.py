@@ -17,13 +17,13 @@ from drivelog.operators.tracks import object_tracks
 ENCOUNTER_COLUMNS = ["record_name", "kind", "id", "start_pos", "start_frame", "end_frame", "start_time", "end_time"]
 
 
-def encounters(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Every encounter in one flat table: signal intervals and tracks of the reported classes.
+def encounters_from(intervals: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Signal intervals and tracks of the reported classes as one flat encounters table.
 
     Signal intervals have kind ``traffic_light`` and a null id; tracks have the lower-cased type as
     kind and a null start_pos. Other and lower-case types are not encounters.
     """
-    signals = signal_intervals(frames, block_size=block_size).select(
+    signals = intervals.select(
         "record_name",
         F.lit("traffic_light").alias("kind"),
         F.lit(None).cast("string").alias("id"),
@@ -33,21 +33,22 @@ def encounters(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
         "start_time",
         "end_time",
     )
-    tracks = (
-        object_tracks(frames)
-        .where(F.col("type").isin(*S.REPORTED_CLASSES))
-        .select(
-            "record_name",
-            class_label("type").alias("kind"),
-            "id",
-            F.lit(None).cast("bigint").alias("start_pos"),
-            "start_frame",
-            "end_frame",
-            "start_time",
-            "end_time",
-        )
+    reported = tracks.where(F.col("type").isin(*S.REPORTED_CLASSES)).select(
+        "record_name",
+        class_label("type").alias("kind"),
+        "id",
+        F.lit(None).cast("bigint").alias("start_pos"),
+        "start_frame",
+        "end_frame",
+        "start_time",
+        "end_time",
     )
-    return signals.unionByName(tracks)
+    return signals.unionByName(reported)
+
+
+def encounters(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Every encounter of current frames in one flat table (see :func:`encounters_from`)."""
+    return encounters_from(signal_intervals(frames, block_size=block_size), object_tracks(frames))
 
 
 def encounter_timeline(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -88,7 +89,12 @@ def summarize(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     first; they are empty, never null, when there is nothing to list. Counts are list lengths;
     ``object_encounter_count`` adds pedestrians, vehicles and bicycles only.
     """
-    enc = encounters(frames, block_size).select(
+    return assemble_summaries(frame_counts(frames), encounters(frames, block_size))
+
+
+def assemble_summaries(recordings: DataFrame, enc: DataFrame) -> DataFrame:
+    """Summaries from per-recording frame counts (record_name, frame_count) and encounters."""
+    enc = enc.select(
         "record_name",
         "kind",
         F.struct("start_frame", "end_frame", "id", "start_time", "end_time").alias("e"),
@@ -96,7 +102,6 @@ def summarize(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     lists = enc.groupBy("record_name").agg(
         *[F.collect_list(F.when(F.col("kind") == k, F.col("e"))).alias(k) for k in S.KINDS]
     )
-    recordings = frame_counts(frames)
     joined = recordings.join(lists, "record_name", "left")
 
     def ordered(kind: str):

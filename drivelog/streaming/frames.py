@@ -8,9 +8,11 @@ Two kinds of state keep results exact whatever order the frames arrive in:
   tells readers which load of a recording is the latest. The watermark on ``loaded_at`` lets
   state of long-finished loads go.
 - Order-dependent results (signal intervals, whole summaries) cannot be updated from a batch
-  alone, because a run may span batches. Each micro-batch appends its frames to a table of seen
-  frames (partitioned by recording) and re-runs the batch operators for the recordings it
-  touched, over their seen frames. The newest result of each recording replaces older ones.
+  alone, because a run may span batches and frames of a load may arrive out of position order.
+  Each micro-batch stores its frames' signal scalars by recording and block, recomputes the
+  signal pieces of only the blocks it touched, and appends its own partial track and count
+  aggregates. Results of the touched recordings are then stitched and assembled from those small
+  tables; the newest result of each recording replaces older ones.
 """
 
 from __future__ import annotations
@@ -23,8 +25,10 @@ from pyspark.sql import types as T
 
 from drivelog import schema as S
 from drivelog.functions import epoch_text
-from drivelog.operators.signals import INTERVAL_COLUMNS, signal_intervals
-from drivelog.operators.summaries import summarize
+from drivelog.operators.sequence import BLOCK_SIZE, block_of, block_pieces, stitch_pieces
+from drivelog.operators.signals import INTERVAL_COLUMNS, intervals_of_runs, signal_frames
+from drivelog.operators.current import LOAD_KEYS
+from drivelog.operators.summaries import assemble_summaries, encounters_from
 from drivelog.streaming.versions import newest, read_batches, run_to_end, write_batch
 
 AGGREGATE_KEYS = ["record_name", "loaded_at", "id", "type"]
@@ -118,28 +122,102 @@ def streamed_object_tracks(spark: SparkSession, out_root: str) -> DataFrame:
     )
 
 
-def maintain_by_recording(
+SEEN_SCHEMA = T.StructType(
+    [
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("frame_pos", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("ts", T.DoubleType()),
+        T.StructField("indicator", T.IntegerType()),
+        T.StructField("batch", T.IntegerType()),
+        T.StructField("record_name", T.StringType()),
+        T.StructField("block", T.LongType()),
+    ]
+)
+
+
+def _update_state(batch: DataFrame, batch_id: int, state_root: str, block_size: int) -> DataFrame:
+    """Fold one micro-batch of frames into the incremental state; returns the touched recordings.
+
+    - ``seen``: the batch's frames reduced to signal scalars, partitioned by recording and block.
+    - ``pieces``: signal pieces of every block the batch touched, recomputed from that block's
+      seen frames only (a block is bounded, however long its recording).
+    - ``partials``: the batch's own per-load aggregates (frame count and track extents), merged
+      by readers with min, max and sum, so arrival order does not matter.
+    """
+    spark = batch.sparkSession
+    root = state_root.rstrip("/")
+    scalars = signal_frames(batch).withColumn("block", block_of("frame_pos", block_size))
+    write_batch(scalars, f"{root}/seen", batch_id, partition_by=["record_name", "block"])
+    touched_blocks = scalars.select("record_name", "loaded_at", "block").distinct()
+    seen = read_batches(spark, f"{root}/seen", SEEN_SCHEMA).join(
+        touched_blocks, ["record_name", "loaded_at", "block"], "left_semi"
+    )
+    pieces = block_pieces(seen, LOAD_KEYS, "frame_pos", "indicator", ["seq", "ts"], block_size)
+    write_batch(pieces, f"{root}/pieces", batch_id, partition_by=["record_name"])
+    write_batch(load_aggregates(batch), f"{root}/partials", batch_id, partition_by=["record_name"])
+    return batch.select("record_name").distinct()
+
+
+def _state_of(spark: SparkSession, state_root: str, touched: DataFrame):
+    """Current frame counts, intervals and tracks of the touched recordings, from the state."""
+    root = state_root.rstrip("/")
+    partials = read_batches(spark, f"{root}/partials").join(touched, "record_name", "left_semi")
+    merged = partials.groupBy(*AGGREGATE_KEYS).agg(
+        F.min("start_frame").alias("start_frame"),
+        F.max("end_frame").alias("end_frame"),
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.sum("n").alias("n"),
+    )
+    latest = _latest_load(merged)
+    counts = latest.select("record_name", F.col("frame_count").cast("bigint").alias("frame_count"))
+    loads = latest.select("record_name", "loaded_at")
+    tracks = (
+        merged.where(F.col("id").isNotNull())
+        .join(loads, LOAD_KEYS, "left_semi")
+        .where(F.col("start_frame") != F.col("end_frame"))
+        .select(
+            "record_name",
+            "id",
+            "type",
+            epoch_text("start_ts").alias("start_time"),
+            epoch_text("end_ts").alias("end_time"),
+            "start_frame",
+            "end_frame",
+        )
+    )
+    pieces = newest(
+        read_batches(spark, f"{root}/pieces").join(touched, "record_name", "left_semi"),
+        ["record_name", "loaded_at", "_block"],
+    ).join(loads, LOAD_KEYS, "left_semi")
+    found = stitch_pieces(pieces, LOAD_KEYS, "indicator", ["seq", "ts"])
+    intervals = intervals_of_runs(
+        found.where((F.col("indicator") == 1) & (F.col("frames") >= S.MIN_SIGNAL_FRAMES))
+    )
+    return counts, intervals, tracks
+
+
+def maintain_incrementally(
     stream: DataFrame,
-    compute: Callable[[DataFrame], DataFrame],
-    seen_root: str,
+    produce: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
+    state_root: str,
     out_root: str,
     checkpoint: str,
+    block_size: int = BLOCK_SIZE,
 ) -> None:
-    """Keep ``compute(frames)`` current for every recording the stream touches.
+    """Keep a per-recording result current from incremental state.
 
-    ``compute`` is a batch operator over frames (all loads) returning rows with record_name.
-    Each micro-batch stores its frames under ``seen_root``, recomputes the touched recordings
-    over all their seen frames, and writes their rows plus one marker row per touched recording
-    (so a recording whose newest result is empty replaces its older rows).
+    Each micro-batch updates the state (see :func:`_update_state`) and writes, for every
+    recording it touched, ``produce(frame_counts, intervals, tracks)`` restricted to those
+    recordings, plus one marker row per touched recording, so a recording whose newest result is
+    empty replaces its older rows. Work per batch grows with the batch and with the touched
+    recordings' pieces and partial aggregates, not with their frames.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, seen_root, batch_id, partition_by=["record_name"])
-        touched = batch.select("record_name").distinct()
-        seen_schema = T.StructType(S.FRAMES.fields + [T.StructField("batch", T.IntegerType())])
-        seen = read_batches(spark, seen_root, seen_schema).drop("batch")
-        seen = seen.join(touched, "record_name", "left_semi")
-        rows = compute(seen).withColumn("_present", F.lit(True))
+        touched = _update_state(batch, batch_id, state_root, block_size)
+        rows = produce(*_state_of(spark, state_root, touched)).withColumn("_present", F.lit(True))
         markers = touched.withColumn("_present", F.lit(False))
         write_batch(rows.unionByName(markers, allowMissingColumns=True), out_root, batch_id)
 
@@ -147,19 +225,29 @@ def maintain_by_recording(
 
 
 def streamed_by_recording(spark: SparkSession, out_root: str, columns: list[str]) -> DataFrame:
-    """The newest recomputed rows of every recording, marker rows dropped."""
+    """The newest rows of every recording, marker rows dropped."""
     v = newest(read_batches(spark, out_root), ["record_name"])
     return v.where(F.col("_present")).select(*columns)
 
 
-def maintain_signal_intervals(stream: DataFrame, seen_root: str, out_root: str, checkpoint: str) -> None:
+def maintain_signal_intervals(
+    stream: DataFrame, state_root: str, out_root: str, checkpoint: str, block_size: int = BLOCK_SIZE
+) -> None:
     """Keep signal intervals current as frames stream in."""
-    maintain_by_recording(stream, signal_intervals, seen_root, out_root, checkpoint)
+    maintain_incrementally(
+        stream, lambda counts, intervals, tracks: intervals, state_root, out_root, checkpoint, block_size
+    )
 
 
-def maintain_summaries(stream: DataFrame, seen_root: str, out_root: str, checkpoint: str) -> None:
+def maintain_summaries(
+    stream: DataFrame, state_root: str, out_root: str, checkpoint: str, block_size: int = BLOCK_SIZE
+) -> None:
     """Keep recording summaries current as frames stream in (upserted per recording)."""
-    maintain_by_recording(stream, summarize, seen_root, out_root, checkpoint)
+
+    def produce(counts: DataFrame, intervals: DataFrame, tracks: DataFrame) -> DataFrame:
+        return assemble_summaries(counts, encounters_from(intervals, tracks))
+
+    maintain_incrementally(stream, produce, state_root, out_root, checkpoint, block_size)
 
 
 def streamed_signal_intervals(spark: SparkSession, out_root: str) -> DataFrame:

@@ -42,8 +42,12 @@ def test_load_split_over_batches(spark):
     assert rows_of(sf.streamed_frame_counts(spark, f"{root}/agg")) == rows_of(frame_counts(everything))
     assert rows_of(sf.streamed_object_tracks(spark, f"{root}/agg")) == rows_of(object_tracks(everything))
 
-    sf.maintain_signal_intervals(sf.read_frame_stream(spark, f"{root}/landing"), f"{root}/seen", f"{root}/ivl", f"{root}/ck2")
-    assert rows_of(sf.streamed_signal_intervals(spark, f"{root}/ivl")) == rows_of(signal_intervals(everything))
-
-    sf.maintain_summaries(sf.read_frame_stream(spark, f"{root}/landing"), f"{root}/seen2", f"{root}/sum", f"{root}/ck3")
+    want = rows_of(signal_intervals(everything))
+    for block_size in (2, 1 << 18):
+        out = f"{root}/ivl{block_size}"
+        stream = sf.read_frame_stream(spark, f"{root}/landing")
+        sf.maintain_signal_intervals(stream, f"{root}/state{block_size}", out, f"{root}/ck{block_size}", block_size)
+        assert rows_of(sf.streamed_signal_intervals(spark, out)) == want, block_size
+
+    sf.maintain_summaries(sf.read_frame_stream(spark, f"{root}/landing"), f"{root}/state-sum", f"{root}/sum", f"{root}/ck3", 3)
     assert rows_of(sf.streamed_summaries(spark, f"{root}/sum")) == rows_of(summarize(everything))
