@@ -1,14 +1,15 @@
 """Streaming jobs over frames arriving in the store.
 
-Two kinds of state keep results exact whatever order the frames arrive in:
+Two kinds of state:
 
 - Per-load aggregates (frame counts and track extents) live in Spark's state store: one
   streaming aggregation keyed by (record_name, loaded_at, id, type). Each frame also adds a
   marker row with null id and type, so the same aggregation yields every load's frame count and
   tells readers which load of a recording is the latest. The watermark on ``loaded_at`` lets
-  state of long-finished loads go.
+  state of long-finished loads go, so these jobs expect frames in ``loaded_at`` order.
 - Order-dependent results (signal intervals, whole summaries) cannot be updated from a batch
   alone, because a run may span batches and frames of a load may arrive out of position order.
+  These jobs give exact results whatever the arrival order.
   Each micro-batch stores its frames' signal scalars by recording and block, recomputes the
   signal pieces of only the blocks it touched, and appends its own partial track and count
   aggregates. Results of the touched recordings are then stitched and assembled from those small
@@ -25,9 +26,9 @@ from pyspark.sql import types as T
 
 from drivelog import schema as S
 from drivelog.functions import epoch_text
+from drivelog.operators.current import LOAD_KEYS
 from drivelog.operators.sequence import BLOCK_SIZE, block_of, block_pieces, stitch_pieces
 from drivelog.operators.signals import INTERVAL_COLUMNS, intervals_of_runs, signal_frames
-from drivelog.operators.current import LOAD_KEYS
 from drivelog.operators.summaries import assemble_summaries, encounters_from
 from drivelog.streaming.versions import newest, read_batches, run_to_end, write_batch
 
