@@ -123,6 +123,15 @@ def streamed_object_tracks(spark: SparkSession, out_root: str) -> DataFrame:
     )
 
 
+# Hash buckets of the recording that partition the incremental state tables: enough to prune
+# reads to the touched recordings' buckets, few enough that a micro-batch writes few files.
+STATE_BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("record_name"), F.lit(STATE_BUCKETS)).cast("int").alias("part")
+
+
 SEEN_SCHEMA = T.StructType(
     [
         T.StructField("loaded_at", T.TimestampType()),
@@ -130,9 +139,10 @@ SEEN_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
         T.StructField("ts", T.DoubleType()),
         T.StructField("indicator", T.IntegerType()),
-        T.StructField("batch", T.IntegerType()),
         T.StructField("record_name", T.StringType()),
         T.StructField("block", T.LongType()),
+        T.StructField("batch", T.IntegerType()),
+        T.StructField("part", T.IntegerType()),
     ]
 )
 
@@ -140,7 +150,7 @@ SEEN_SCHEMA = T.StructType(
 def _update_state(batch: DataFrame, batch_id: int, state_root: str, block_size: int) -> DataFrame:
     """Fold one micro-batch of frames into the incremental state; returns the touched recordings.
 
-    - ``seen``: the batch's frames reduced to signal scalars, partitioned by recording and block.
+    - ``seen``: the batch's frames reduced to signal scalars, partitioned by recording bucket.
     - ``pieces``: signal pieces of every block the batch touched, recomputed from that block's
       seen frames only (a block is bounded, however long its recording).
     - ``partials``: the batch's own per-load aggregates (frame count and track extents), merged
@@ -148,22 +158,22 @@ def _update_state(batch: DataFrame, batch_id: int, state_root: str, block_size:
     """
     spark = batch.sparkSession
     root = state_root.rstrip("/")
-    scalars = signal_frames(batch).withColumn("block", block_of("frame_pos", block_size))
-    write_batch(scalars, f"{root}/seen", batch_id, partition_by=["record_name", "block"])
-    touched_blocks = scalars.select("record_name", "loaded_at", "block").distinct()
+    scalars = signal_frames(batch).withColumn("block", block_of("frame_pos", block_size)).withColumn("part", _bucket())
+    write_batch(scalars, f"{root}/seen", batch_id, partition_by=["part"])
+    touched_blocks = scalars.select("part", "record_name", "loaded_at", "block").distinct()
     seen = read_batches(spark, f"{root}/seen", SEEN_SCHEMA).join(
-        touched_blocks, ["record_name", "loaded_at", "block"], "left_semi"
+        touched_blocks, ["part", "record_name", "loaded_at", "block"], "left_semi"
     )
     pieces = block_pieces(seen, LOAD_KEYS, "frame_pos", "indicator", ["seq", "ts"], block_size)
-    write_batch(pieces, f"{root}/pieces", batch_id, partition_by=["record_name"])
-    write_batch(load_aggregates(batch), f"{root}/partials", batch_id, partition_by=["record_name"])
-    return batch.select("record_name").distinct()
+    write_batch(pieces.withColumn("part", _bucket()), f"{root}/pieces", batch_id, partition_by=["part"])
+    write_batch(load_aggregates(batch).withColumn("part", _bucket()), f"{root}/partials", batch_id, partition_by=["part"])
+    return batch.select("record_name", _bucket()).distinct()
 
 
 def _state_of(spark: SparkSession, state_root: str, touched: DataFrame):
     """Current frame counts, intervals and tracks of the touched recordings, from the state."""
     root = state_root.rstrip("/")
-    partials = read_batches(spark, f"{root}/partials").join(touched, "record_name", "left_semi")
+    partials = read_batches(spark, f"{root}/partials").join(touched, ["part", "record_name"], "left_semi")
     merged = partials.groupBy(*AGGREGATE_KEYS).agg(
         F.min("start_frame").alias("start_frame"),
         F.max("end_frame").alias("end_frame"),
@@ -189,7 +199,7 @@ def _state_of(spark: SparkSession, state_root: str, touched: DataFrame):
         )
     )
     pieces = newest(
-        read_batches(spark, f"{root}/pieces").join(touched, "record_name", "left_semi"),
+        read_batches(spark, f"{root}/pieces").join(touched, ["part", "record_name"], "left_semi"),
         ["record_name", "loaded_at", "_block"],
     ).join(loads, LOAD_KEYS, "left_semi")
     found = stitch_pieces(pieces, LOAD_KEYS, "indicator", ["seq", "ts"])
@@ -217,9 +227,11 @@ def maintain_incrementally(
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Each state table reads only the batch columns it needs, so the batch is not cached:
+        # a cache would hold whole frames, object arrays included.
         touched = _update_state(batch, batch_id, state_root, block_size)
         rows = produce(*_state_of(spark, state_root, touched)).withColumn("_present", F.lit(True))
-        markers = touched.withColumn("_present", F.lit(False))
+        markers = touched.select("record_name").withColumn("_present", F.lit(False))
         write_batch(rows.unionByName(markers, allowMissingColumns=True), out_root, batch_id)
 
     run_to_end(stream.writeStream, process, checkpoint)
