@@ -92,21 +92,17 @@ def signal_boundaries(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
     r = signal_runs(frames, block_size).where(F.col("indicator") == 1)
     single = F.col("frames") == 1
     counted = ~single | (~F.col("at_start") & ~F.col("at_end")) | (F.col("at_start") & F.col("at_end"))
-    firsts = r.where(counted).select(
-        "record_name",
-        F.col("start_pos").alias("pos"),
-        F.col("start_seq").alias("seq"),
-        F.col("start_ts").alias("ts"),
-    )
-    lasts = r.where(~single).select(
-        "record_name",
-        F.col("end_pos").alias("pos"),
-        F.col("end_seq").alias("seq"),
-        F.col("end_ts").alias("ts"),
+    first = F.when(
+        counted,
+        F.struct(F.col("start_pos").alias("pos"), F.col("start_seq").alias("seq"), F.col("start_ts").alias("ts")),
     )
-    return ordinal(
-        firsts.unionByName(lasts), ["record_name"], [block_of("pos", block_size)], [F.col("pos")], "k"
+    last = F.when(
+        ~single, F.struct(F.col("end_pos").alias("pos"), F.col("end_seq").alias("seq"), F.col("end_ts").alias("ts"))
     )
+    # Each run gives its one or two boundary frames in one pass over the runs.
+    points = F.filter(F.array(first, last), lambda p: p.isNotNull())
+    bounds = r.select("record_name", F.explode(points).alias("b")).select("record_name", "b.*")
+    return ordinal(bounds, ["record_name"], [block_of("pos", block_size)], [F.col("pos")], "k")
 
 
 def legacy_signal_intervals(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
