@@ -119,7 +119,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
         source = io.BytesIO(block)
         source.readline()
         http, payload = _fields(source), source.read()
-        key = lambda name: fields[name][len("<urn:x-capture:") : -1] if name in fields else None
+        key = lambda name: fields[name][len("<urn:x-capture:") : -1] if name in fields else None
         digest, kind = fields["warc-payload-digest"].removeprefix("sha1:"), fields["warc-type"]
         if kind == "revisit":
             return key("warc-record-id"), fields.get("warc-target-uri"), kind, int(http["content-length"]), digest, key("warc-refers-to"), None

@@ -85,7 +85,7 @@ def find_contamination(
     )
     pairs = F.filter(F.arrays_zip("item_words", "doc_words"), lambda p: p["item_words"] < "\x04")
     slots = F.array_distinct(F.flatten(F.collect_set(pairs)))  # an item has few windows, and few of them differ
-    values = lambda side: F.size(F.array_distinct(F.transform("slots", lambda p: p[side])))
+    values = lambda side: F.size(F.array_distinct(F.transform("slots", lambda p: p[side])))
     return (
         found.groupBy("doc_id", "item_id")
         .agg(F.count_distinct("item_id_at").alias("matched"), slots.alias("slots"))

@@ -102,7 +102,7 @@ class Pseudonymiser:
         self.found += 1
         name, _, host = match[0].partition("@")
         letters, numbers = "abcdefghijklmnopqrstuvwxyz", "0123456789"
-        own = lambda c: numbers if c in numbers else letters if c in letters else c
+        own = lambda c: numbers if c in numbers else letters if c in letters else c
         plain = "".join(c if c in letters + numbers + ".+-_" else letters[ord(c) % 26] for c in name.lower())
         new = self.symbols(plain, f"email@{host.lower()}", own)
         return "".join(n.upper() if c.isupper() else n for c, n in zip(name, new, strict=False)) + "@" + host
@@ -171,10 +171,10 @@ class Pseudonymiser:
 
     def iban(self, value: str, _: re.Match) -> str | None:
         code = re.sub(" ", "", value).upper()
-        remainder = lambda x: int("".join(str(int(c, 36)) for c in x[4:] + x[:4])) % 97
+        remainder = lambda x: int("".join(str(int(c, 36)) for c in x[4:] + x[:4])) % 97
         if remainder(code) != 1:
             return None
-        own = lambda c: "0123456789" if c.isdigit() else "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        own = lambda c: "0123456789" if c.isdigit() else "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
         body = self.symbols(code[4:], f"iban{code[:2]}", own)
         return _refill(value, f"{code[:2]}{98 - remainder(f'{code[:2]}00{body}'):02}{body}")
 

@@ -32,7 +32,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _read(spark, tables_dir, "pages").select(F.col("page_id").alias("key"), "url", F.col("html").alias("payload"))
     path = fresh_dir(spark, "archives")
     archives.write_archives(archives.resolve_revisits(pages), path)
-    number = lambda c: F.col(c).cast(pages.schema["key"].dataType)
+    number = lambda c: F.col(c).cast(pages.schema["key"].dataType)
     return archives.read_archives(spark, path, payloads=False).select(
         number("key").alias("page_id"),
         "payload_bytes",

@@ -161,8 +161,8 @@ def _tasks(groups: DataFrame, percent: int) -> DataFrame:
     next_parts = levels.select("component", (F.col("level") - 1).alias("level"), F.col("parts").alias("above"))
     before = levels.select("component", (F.col("level") + 1).alias("level"), F.col("parts").alias("below"))
     here = here.join(next_parts, ["component", "level"], "left").join(before, ["component", "level"], "left")
-    count = lambda c: F.when(F.coalesce(c, F.lit(0)) > 0, F.sequence(F.lit(0), c - 1)).otherwise(F.array().cast("array<bigint>"))
-    name = lambda level, a, other, b: F.xxhash64("component", level, a, other, b)
+    count = lambda c: F.when(F.coalesce(c, F.lit(0)) > 0, F.sequence(F.lit(0), c - 1)).otherwise(F.array().cast("array<bigint>"))
+    name = lambda level, a, other, b: F.xxhash64("component", level, a, other, b)
     met = F.concat(
         F.transform(count(F.col("parts")), lambda i: name(F.col("level"), F.least("part", i), F.col("level"), F.greatest("part", i))),
         F.transform(count(F.col("above")), lambda i: name(F.col("level"), F.col("part"), F.col("level") + 1, i)),
