@@ -69,6 +69,12 @@ def is_strict_integer(text: Column | str) -> Column:
 
 
 def strict_integer(text: Column | str) -> Column:
-    """The integer a logged form field holds, or null when it is not one (or does not fit)."""
+    """The integer a logged form field holds, or null when it is not one.
+
+    Numbers beyond 64 bits become the largest or smallest 64-bit value, which as a bound selects
+    the same frames.
+    """
     text = _col(text)
-    return F.when(is_strict_integer(text), F.trim(text, F.lit(" \t\n\r\f\u000b"))).try_cast("bigint")
+    digits = F.trim(text, F.lit(" \t\n\r\f\u000b"))
+    limit = F.when(digits.startswith("-"), F.lit(-(2**63))).otherwise(F.lit(2**63 - 1))
+    return F.when(is_strict_integer(text), F.coalesce(digits.try_cast("bigint"), limit))

@@ -3,7 +3,7 @@
 Every load of a recording appends all its frames again, and an interrupted load leaves a prefix
 behind, so only the rows of the latest ``loaded_at`` of each ``record_name`` count. Aggregates do
 their work per ``(record_name, loaded_at)`` first (combined map-side) and keep the latest load
-afterwards; row-level results semi-join the small table of latest loads.
+afterwards; row-level results leave out the few superseded loads.
 """
 
 from __future__ import annotations
@@ -19,13 +19,22 @@ def latest_loads(frames: DataFrame) -> DataFrame:
     return frames.groupBy("record_name").agg(F.max("loaded_at").alias("loaded_at"))
 
 
+def superseded_loads(frames: DataFrame) -> DataFrame:
+    """Loads of a recording that a later one replaced; most recordings have none."""
+    loads = frames.groupBy(*LOAD_KEYS).agg(F.lit(1).alias("_one")).groupBy("record_name")
+    loads = loads.agg(F.max("loaded_at").alias("_latest"), F.collect_set("loaded_at").alias("_loads"))
+    return loads.select("record_name", "_latest", F.explode("_loads").alias("loaded_at")).where(
+        F.col("loaded_at") < F.col("_latest")
+    ).drop("_latest")
+
+
 def keep_latest(df: DataFrame, frames: DataFrame) -> DataFrame:
     """Rows of ``df`` (keyed by record_name and loaded_at) that belong to a latest load.
 
-    The latest-load table has one small row per recording; adaptive execution broadcasts it
-    when its measured size is under the broadcast threshold and shuffles both sides otherwise.
+    Superseded loads are few, so adaptive execution can broadcast them where a table of all
+    recordings would force a shuffle of whole frames.
     """
-    return df.join(latest_loads(frames), LOAD_KEYS, "left_semi")
+    return df.join(superseded_loads(frames), LOAD_KEYS, "left_anti")
 
 
 def current_frames(frames: DataFrame) -> DataFrame:

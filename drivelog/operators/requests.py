@@ -68,13 +68,17 @@ def utc_hour(ts: str) -> F.Column:
 
 
 def playback_demand(requests: DataFrame) -> DataFrame:
-    """Valid frame requests per recording (as logged) and UTC day: requests, callers, frames asked."""
+    """Valid frame requests per recording (as logged) and UTC day: requests, callers, frames asked.
+
+    A sum of frames beyond 64 bits is given as the largest 64-bit value.
+    """
     valid = frame_requests(requests)
-    asked = F.when(F.col("lo") <= F.col("hi"), F.col("hi") - F.col("lo") + 1)
+    lo, hi = (F.col(c).cast("decimal(20,0)") for c in ("lo", "hi"))
+    asked = F.when(lo <= hi, hi - lo + 1)
     return valid.groupBy("record_name", utc_day("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("client_addr").alias("clients"),
-        F.coalesce(F.sum(asked), F.lit(0)).cast("bigint").alias("frames_asked"),
+        F.least(F.coalesce(F.sum(asked), F.lit(0)), F.lit(2**63 - 1)).cast("bigint").alias("frames_asked"),
     )
 
 

@@ -19,6 +19,11 @@ def latest_documents(stored: DataFrame) -> DataFrame:
     return stored.groupBy("record_name").agg(doc).select("_d.*").select(*cols)
 
 
+def _counts(stored: DataFrame) -> DataFrame:
+    """Stored documents without their encounter lists, which then are not read."""
+    return stored.select("record_name", "summary_id", "stored_at", *S.COUNT_COLUMNS)
+
+
 def get_summary(stored: DataFrame, record_name: str) -> DataFrame:
     """One recording's stored document (no rows for an unknown name)."""
     return latest_documents(stored.where(F.col("record_name") == F.lit(record_name)))
@@ -64,7 +69,7 @@ def rank_summaries(summaries: DataFrame, sort_key: str, extra: tuple[str, ...] =
 
 def rank_recordings(stored: DataFrame, sort_key: str) -> DataFrame:
     """Stored summaries (one document per recording) ranked ascending by one count column."""
-    return rank_summaries(latest_documents(stored), sort_key, extra=("summary_id",))
+    return rank_summaries(latest_documents(_counts(stored)), sort_key, extra=("summary_id",))
 
 
 def summaries_to_json(stored: DataFrame) -> DataFrame:
@@ -90,7 +95,7 @@ def merge_summaries(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 def stale_summaries(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Compare stored documents with fresh summaries: missing, orphan, match or stale."""
-    old = latest_documents(stored).select("record_name", *[F.col(c).alias(f"old_{c}") for c in S.COUNT_COLUMNS])
+    old = latest_documents(_counts(stored)).select("record_name", *[F.col(c).alias(f"old_{c}") for c in S.COUNT_COLUMNS])
     cur = new.select("record_name", *[F.col(c).alias(f"new_{c}") for c in S.COUNT_COLUMNS], F.lit(True).alias("_new"))
     both = old.withColumn("_old", F.lit(True)).join(cur, "record_name", "full")
     differs = [

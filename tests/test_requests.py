@@ -14,7 +14,7 @@ T = dt.datetime(2026, 3, 2, 23, 30, 0, tzinfo=dt.timezone.utc)
 @pytest.mark.parametrize(
     "text,value",
     [("12", 12), (" 12 ", 12), ("+7", 7), ("-3", -3), ("1.5", None), ("1e3", None), ("", None), ("a1", None),
-     ("\t5\n", 5), ("99999999999999999999", None)],
+     ("\t5\n", 5), ("99999999999999999999", 2**63 - 1), ("-99999999999999999999", -(2**63))],
 )
 def test_strict_integer(spark, text, value):
     (r,) = spark.createDataFrame([(text,)], "t string").select(strict_integer("t").alias("v")).collect()
@@ -44,3 +44,9 @@ def test_validation_reasons_and_repeats(spark):
     assert sorted(r.request_id for r in frame_requests(log).collect()) == [1, 4]
     (d,) = playback_demand(log).collect()
     assert (d.requests, d.clients, d.frames_asked, str(d.day)) == (2, 2, 2, "2026-03-02")
+
+
+def test_demand_of_a_request_without_limits(spark):
+    rows = [(i, T, S.FRAME_ROUTE, "c", "r", "-5", "99999999999999999999", None) for i in (1, 2)]
+    (r,) = playback_demand(spark.createDataFrame(rows, S.API_REQUESTS)).collect()
+    assert (r.requests, r.frames_asked) == (2, 2**63 - 1)
