@@ -100,8 +100,8 @@ def class_labels(frames: DataFrame) -> DataFrame:
     )
 
 
-def late_detections(frames: DataFrame, max_lag: float = 0.5) -> DataFrame:
-    """Complete detections whose own time lags more than ``max_lag`` seconds behind their frame."""
+def _timed_detections(frames: DataFrame) -> DataFrame:
+    """Complete detections of current frames that have a time, with how far they lag behind it."""
     timed = current_frames(frames).where(is_number(F.col("autoDrivingCar.timestampSec")))
     det = timed.select(
         "record_name",
@@ -119,9 +119,24 @@ def late_detections(frames: DataFrame, max_lag: float = 0.5) -> DataFrame:
         F.col("d.type").alias("type"),
         F.col("d.timestampSec").alias("timestampSec"),
     )
-    lag = F.col("frame_ts") - F.col("timestampSec")
-    return complete(det).where(lag > F.lit(max_lag)).select(
-        "record_name", "frame_pos", "elem_pos", "id", "type", lag.alias("lag_sec")
+    return complete(det).withColumn("lag_sec", F.col("frame_ts") - F.col("timestampSec"))
+
+
+def late_detections(frames: DataFrame, max_lag: float = 0.5) -> DataFrame:
+    """Complete detections whose own time lags more than ``max_lag`` seconds behind their frame."""
+    return _timed_detections(frames).where(F.col("lag_sec") > F.lit(max_lag)).select(
+        "record_name", "frame_pos", "elem_pos", "id", "type", "lag_sec"
+    )
+
+
+def late_detection_rate(frames: DataFrame, max_lag: float = 0.5) -> DataFrame:
+    """Per recording and exact type: detections whose lag is known, and how many of them are late."""
+    late = F.count_if(F.col("lag_sec") > F.lit(max_lag))
+    return (
+        _timed_detections(frames)
+        .groupBy("record_name", "type")
+        .agg(F.count(F.lit(1)).alias("detections"), late.alias("late"))
+        .withColumn("share", F.col("late") / F.col("detections"))
     )
 
 

@@ -81,6 +81,11 @@ def late_detections(spark: SparkSession, tables_dir: str, max_lag: float = 0.5)
     return detections.late_detections(read_frames(spark, tables_dir), max_lag)
 
 
+def late_detection_rate(spark: SparkSession, tables_dir: str, max_lag: float = 0.5) -> DataFrame:
+    """Share of late detections per recording and object type."""
+    return detections.late_detection_rate(read_frames(spark, tables_dir), max_lag)
+
+
 def objects_per_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects counted in every current frame."""
     return detections.objects_per_frame(read_frames(spark, tables_dir))
