@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivelog.functions import class_label, is_number
@@ -43,6 +43,13 @@ def complete(df: DataFrame) -> DataFrame:
     )
 
 
+def objects_seen() -> Column:
+    """The distinct (id, type) pairs of a frame's complete detections, without exploding the frame."""
+    seen = F.filter("object", lambda d: d["id"].isNotNull() & d["type"].isNotNull() & is_number(d["timestampSec"]))
+    pairs = F.array_distinct(F.transform(seen, lambda d: F.struct(d["id"].alias("id"), d["type"].alias("type"))))
+    return F.when(F.col("sequenceNum").isNotNull() & F.col("object").isNotNull(), pairs).otherwise(F.array())
+
+
 def explode_detections(frames: DataFrame) -> DataFrame:
     """One row per perceived object in every current frame, values unchanged."""
     return _explode(current_frames(frames), keep_load=False)

@@ -11,6 +11,8 @@ block (a bounded sort), and then combine per-block results, which are small: a f
 - :func:`ordinal` numbers rows within a group by an order, from per-block row numbers plus the
   running count of earlier blocks.
 - :func:`with_previous` attaches the previous row of a group, crossing block edges.
+- :func:`carried_forward` fills nulls with the last value before them, and :func:`running_totals`
+  adds up columns along a position, both likewise.
 """
 
 from __future__ import annotations
@@ -37,16 +39,17 @@ def block_pieces(
     value: str,
     carry: Sequence[str] = (),
     block_size: int = BLOCK_SIZE,
+    peaks: Sequence[str] = (),
 ) -> DataFrame:
     """Runs of equal ``value`` inside each block of positions: the first phase of :func:`runs`.
 
     One row per piece: the group columns, ``_block``, ``_piece`` (1.. within the block),
-    ``value``, ``start_pos``, ``end_pos``, ``frames``, ``start_<c>`` / ``end_<c>``, and ``_first`` /
+    ``value``, ``start_pos``, ``end_pos``, ``frames``, ``start_<c>`` / ``end_<c>``, ``peak_<c>``, and ``_first`` /
     ``_last`` (the piece holds the block's first / last row). A block's pieces depend only on that
     block's rows, so they can be recomputed for some blocks alone.
     """
     group = list(group)
-    b = df.select(*group, pos, value, *carry, block_of(pos, block_size).alias("_block"))
+    b = df.select(*group, pos, value, *carry, *peaks, block_of(pos, block_size).alias("_block"))
     in_block = Window.partitionBy(*group, "_block").orderBy(pos)
     prev = F.lag(value).over(in_block)
     b = b.withColumn("_new", F.when(prev.isNull() | (prev != F.col(value)), 1).otherwise(0))
@@ -60,6 +63,7 @@ def block_pieces(
         F.count(F.lit(1)).alias("frames"),
         *[F.min_by(c, pos).alias(f"start_{c}") for c in carry],
         *[F.max_by(c, pos).alias(f"end_{c}") for c in carry],
+        *[F.max(c).alias(f"peak_{c}") for c in peaks],
     )
     return _mark_edges(pieces, group)
 
@@ -69,7 +73,9 @@ def _mark_edges(pieces: DataFrame, group: list[str]) -> DataFrame:
     return pieces.withColumn("_first", F.col("_piece") == 1).withColumn("_last", F.col("_piece") == count)
 
 
-def stitch_pieces(pieces: DataFrame, group: Sequence[str], value: str, carry: Sequence[str] = ()) -> DataFrame:
+def stitch_pieces(
+    pieces: DataFrame, group: Sequence[str], value: str, carry: Sequence[str] = (), peaks: Sequence[str] = ()
+) -> DataFrame:
     """Join block pieces into maximal runs: the second phase of :func:`runs`.
 
     Pieces that touch neither edge of their block are whole runs already. Only a block's first
@@ -78,7 +84,7 @@ def stitch_pieces(pieces: DataFrame, group: Sequence[str], value: str, carry: Se
     """
     group = list(group)
     out_cols = [*group, value, "start_pos", "end_pos", "frames"]
-    out_cols += [f"start_{c}" for c in carry] + [f"end_{c}" for c in carry]
+    out_cols += [f"start_{c}" for c in carry] + [f"end_{c}" for c in carry] + [f"peak_{c}" for c in peaks]
 
     interior = pieces.where(~F.col("_first") & ~F.col("_last")).select(
         *out_cols, F.lit(False).alias("at_start"), F.lit(False).alias("at_end")
@@ -109,6 +115,7 @@ def stitch_pieces(pieces: DataFrame, group: Sequence[str], value: str, carry: Se
         F.sum("frames").alias("frames"),
         *[F.min_by(f"start_{c}", "start_pos").alias(f"start_{c}") for c in carry],
         *[F.max_by(f"end_{c}", "end_pos").alias(f"end_{c}") for c in carry],
+        *[F.max(f"peak_{c}").alias(f"peak_{c}") for c in peaks],
         F.max("at_start").alias("at_start"),
         F.max("at_end").alias("at_end"),
     )
@@ -123,6 +130,7 @@ def runs(
     carry: Sequence[str] = (),
     block_size: int = BLOCK_SIZE,
     keep: DataFrame | None = None,
+    peaks: Sequence[str] = (),
 ) -> DataFrame:
     """Maximal runs of adjacent rows (in ``pos`` order within ``group``) with equal ``value``.
 
@@ -130,14 +138,14 @@ def runs(
     consecutive in ``pos`` order; gaps between positions do not split a run. Each run gives one
     row: the group columns, ``value``, ``start_pos``, ``end_pos``, ``frames`` (rows in the run),
     ``start_<c>`` and ``end_<c>`` for every carried column (taken from the run's first and last
-    row, nulls kept), and ``at_start`` / ``at_end``, whether the run holds the group's first or
-    last row. ``keep``, a table of group keys, restricts the result to those groups; it is applied
+    row, nulls kept), ``peak_<c>``, the greatest value of each column in ``peaks``, and ``at_start`` /
+    ``at_end``, whether the run holds the group's first or last row. ``keep``, a table of group keys, restricts the result to those groups; it is applied
     to the block pieces, so both halves of the stitching share one scan and shuffle.
     """
-    pieces = block_pieces(df, group, pos, value, carry, block_size)
+    pieces = block_pieces(df, group, pos, value, carry, block_size, peaks)
     if keep is not None:
         pieces = pieces.join(keep.select(*group), list(group), "left_semi")
-    return stitch_pieces(pieces, group, value, carry)
+    return stitch_pieces(pieces, group, value, carry, peaks)
 
 
 def ordinal(
@@ -194,3 +202,42 @@ def with_previous(
         .withColumn(name, F.coalesce("_lag", "_carry"))
         .drop("_block", "_pt", "_lag", "_carry")
     )
+
+
+def carried_forward(
+    df: DataFrame, group: Sequence[str], pos: str, col: str, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """``df`` with each null in ``col`` replaced by the last value before it in ``pos`` order, if any."""
+    group = list(group)
+    b = df.withColumn("_block", block_of(pos, block_size))
+    so_far = Window.partitionBy(*group, "_block").orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    last = b.groupBy(*group, "_block").agg(F.max_by(col, F.when(F.col(col).isNotNull(), F.col(pos))).alias("_last"))
+    before = last.select(*group, "_block", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    return (
+        b.withColumn(col, F.last(col, ignorenulls=True).over(so_far))
+        .join(before, [*group, "_block"])
+        .withColumn(col, F.coalesce(col, "_before"))
+        .drop("_block", "_before")
+    )
+
+
+def running_totals(
+    df: DataFrame, group: Sequence[str], pos: str, cols: Sequence[str], block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Add ``<c>_to`` for every column: its sum over the group's rows up to and including this ``pos``.
+
+    ``pos`` must be unique within a group.
+    """
+    group = list(group)
+    b = df.withColumn("_block", block_of(pos, block_size))
+    so_far = Window.partitionBy(*group, "_block").orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sums = b.groupBy(*group, "_block").agg(*[F.sum(c).alias(c) for c in cols])
+    before = sums.select(*group, "_block", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}") for c in cols])
+    return (
+        b.select("*", *[F.sum(c).over(so_far).alias(f"{c}_to") for c in cols])
+        .join(before, [*group, "_block"])
+        .withColumns({f"{c}_to": F.col(f"{c}_to") + F.col(f"_{c}") for c in cols})
+        .drop("_block", *[f"_{c}" for c in cols])
+    )

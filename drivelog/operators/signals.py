@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from drivelog.functions import epoch_text, has_signal, is_number
 from drivelog.operators.current import LOAD_KEYS, current_frames, keep_latest, latest_loads
-from drivelog.operators.sequence import BLOCK_SIZE, block_of, ordinal, runs
+from drivelog.operators.detections import objects_seen
+from drivelog.operators.sequence import BLOCK_SIZE, block_of, carried_forward, ordinal, runs
 from drivelog.schema import MIN_SIGNAL_FRAMES
 
 INTERVAL_COLUMNS = ["record_name", "start_pos", "end_pos", "start_frame", "end_frame", "start_time", "end_time"]
@@ -183,3 +184,65 @@ def signal_value_frames(frames: DataFrame) -> DataFrame:
         F.col("frames").cast("bigint").alias("frames"),
         (F.col("frames") / total).alias("share"),
     )
+
+
+def signal_colour_runs(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each signal interval split into runs of one exact signal value, one-frame runs included.
+
+    A colour run takes the interval that started last at or before it, and is dropped when that
+    interval ended earlier: it then belongs to a stretch too short to be an interval.
+    """
+    signal = F.col("trafficSignal.currentSignal")
+    shown = frames.select(
+        *LOAD_KEYS,
+        "frame_pos",
+        F.col("sequenceNum").alias("seq"),
+        F.col("autoDrivingCar.timestampSec").alias("ts"),
+        F.when(has_signal(signal) == 1, signal).otherwise("None").alias("signal"),
+    )
+    colours = runs(shown, LOAD_KEYS, "frame_pos", "signal", ["seq", "ts"], block_size, keep=latest_loads(frames))
+    intervals = signal_intervals(frames, block_size=block_size).select(
+        "record_name", "start_pos", F.struct(F.col("start_pos").alias("first"), F.col("end_pos").alias("last")).alias("interval")
+    )
+    within = carried_forward(
+        colours.where(F.col("signal") != "None").join(intervals, ["record_name", "start_pos"], "left"),
+        ["record_name"], "start_pos", "interval", block_size,
+    )
+    seconds = F.when(is_number("start_ts") & is_number("end_ts"), F.col("end_ts") - F.col("start_ts"))
+    return within.where(F.col("start_pos") <= F.col("interval.last")).select(
+        "record_name",
+        F.col("interval.first").alias("interval_pos"),
+        "signal",
+        "start_pos",
+        "end_pos",
+        F.col("start_seq").alias("start_frame"),
+        F.col("end_seq").alias("end_frame"),
+        F.col("frames").cast("bigint").alias("frames"),
+        seconds.alias("seconds"),
+    )
+
+
+def find_scenes(
+    frames: DataFrame, signal: str, cls: str, min_objects: int, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Stretches of two or more adjacent frames with this signal and at least ``min_objects`` objects of a type.
+
+    Objects are counted by distinct id among a frame's complete detections; signal and type are
+    compared exactly.
+    """
+    if min_objects < 1:
+        raise ValueError(f"min_objects must be at least 1, not {min_objects}")
+    objects = F.size(F.filter(objects_seen(), lambda o: o["type"] == cls)).cast("bigint")
+    shown = frames.select(*LOAD_KEYS, "frame_pos", F.col("sequenceNum").alias("seq"), "trafficSignal", objects.alias("objects"))
+    match = (F.col("trafficSignal.currentSignal") == signal) & (F.col("objects") >= min_objects)
+    shown = shown.withColumn("match", F.coalesce(match, F.lit(False)))
+    scenes = runs(shown, LOAD_KEYS, "frame_pos", "match", ["seq"], block_size, keep=latest_loads(frames), peaks=["objects"])
+    return scenes.where(F.col("match") & (F.col("frames") > 1)).select(
+        "record_name",
+        "start_pos",
+        "end_pos",
+        F.col("start_seq").alias("start_frame"),
+        F.col("end_seq").alias("end_frame"),
+        F.col("frames").cast("bigint").alias("frames"),
+        F.col("peak_objects"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from drivelog.functions import epoch_text
 
-from drivelog.operators import current, detections, frames as frame_ops, signals, tracks
+from drivelog.operators import current, detections, frames as frame_ops, sightings, signals, tracks
 from drivelog.sources.tables import read_frames
 
 
@@ -162,3 +162,40 @@ def signal_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def signal_value_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frames per recording and exact signal value."""
     return signals.signal_value_frames(read_frames(spark, tables_dir))
+
+
+def signal_colour_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signal intervals split into runs of one colour, to review light phases."""
+    return signals.signal_colour_runs(read_frames(spark, tables_dir))
+
+
+def find_scenes(
+    spark: SparkSession, tables_dir: str, signal: str = "RED", cls: str = "PEDESTRIAN", min_objects: int = 3
+) -> DataFrame:
+    """Stretches of frames with a given signal and at least so many objects of a type."""
+    return signals.find_scenes(read_frames(spark, tables_dir), signal, cls, min_objects)
+
+
+def signal_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pedestrians, vehicles and bicycles met during each signal interval."""
+    return sightings.signal_encounters(read_frames(spark, tables_dir))
+
+
+def track_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of frames where a tracked object vanished before it returned."""
+    return sightings.track_gaps(read_frames(spark, tables_dir))
+
+
+def track_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of the frames in each track's range that show its object."""
+    return sightings.track_coverage(read_frames(spark, tables_dir))
+
+
+def object_appearances(spark: SparkSession, tables_dir: str, max_gap: int = 10) -> DataFrame:
+    """Separate appearances of each object, which reused ids merge into one track."""
+    return sightings.object_appearances(read_frames(spark, tables_dir), max_gap)
+
+
+def encounter_map(spark: SparkSession, tables_dir: str, cell: float = 1000) -> DataFrame:
+    """Frames driven and objects met per square of the map."""
+    return sightings.encounter_map(read_frames(spark, tables_dir), cell)
