@@ -36,12 +36,12 @@ NUMBER, UNIT, NAME = "\x01", "\x02", "\x03"
 def template_words(text: Column) -> Column:
     """Lower-case words without punctuation; a word that fills a slot has the slot's mark before it.
 
-    A name is a capitalised word inside a sentence.
+    A name is a capitalised word inside a sentence. Each pattern starts with what fails at most letters.
     """
-    marked = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", NAME)
-    marked = F.regexp_replace(marked, r"(?<![\p{L}\p{N}.,])[$€£]?(?=\p{N})", NUMBER)
+    marked = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},;] )", NAME)
+    marked = F.regexp_replace(marked, r"(?=[$€£]?\p{N})(?<![\p{L}\p{N}.,])[$€£]?", NUMBER)
     marked = F.regexp_replace(marked, rf"(?i)(?<=\p{{N}} )(?=(?:{UNITS})(?![\p{{L}}\p{{N}}]))", UNIT)
-    plain = F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}\s\x01-\x03]+", "")
+    plain = F.regexp_replace(F.lower(marked), r"(?![a-z ])[^\p{L}\p{N}\s\x01-\x03]+", "")
     return F.split(F.trim(F.regexp_replace(plain, r"\s+", " ")), " ")
 
 
