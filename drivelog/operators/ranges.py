@@ -1,9 +1,10 @@
 """Range joins expressed as equi-joins on buckets.
 
 Spark has no native range join, and a join on the recording alone would pair every frame of a
-recording with every range of it. Instead each range is exploded into the fixed-width buckets it
-covers, each point falls into one bucket, and the join is an equi-join on (keys, bucket) followed
-by the exact range test. Work grows with the matches plus at most two buckets of slack per range.
+recording with every range of it. Instead each range is exploded into the buckets it covers, each
+point falls into one bucket, and the join is an equi-join on (keys, bucket) followed by the exact
+range test. Long ranges use wider buckets, so none covers more than about ``SPAN`` of them, however
+far apart its ends are; a point is repeated once for each width that ranges of its keys use.
 """
 
 from __future__ import annotations
@@ -13,13 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Buckets that a range may cover before it uses buckets wider by this factor.
+SPAN = 1024
 
-def _bucket(c: Column, width: int) -> Column:
-    return F.floor(c / F.lit(width)).cast("bigint")
 
+def _level(start: Column, end: Column, width: int) -> Column:
+    """0 for ranges of up to ``SPAN`` buckets of ``width``, 1 for up to ``SPAN`` times that, and so on."""
+    buckets = (end.cast("double") - start.cast("double")) / F.lit(float(width))
+    return F.greatest(F.ceil(F.log(float(SPAN), F.greatest(buckets, F.lit(1.0)))) - 1, F.lit(0)).cast("int")
 
-def _covered(start: Column, end: Column, width: int) -> Column:
-    return F.explode(F.sequence(_bucket(start, width), _bucket(end, width)))
+
+def _bucket(value: Column, level: Column, width: int) -> Column:
+    return F.floor(value / (F.lit(float(width)) * F.pow(F.lit(float(SPAN)), level))).cast("bigint")
 
 
 def point_in_range(
@@ -44,12 +50,16 @@ def point_in_range(
     hi = bucket_end if bucket_end is not None else F.col(end)
     r = ranges.where(
         F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)) & (lo <= hi)
-    ).withColumn("_bucket", _covered(lo, hi, width))
-    p = points.where(F.col(point).isNotNull()).withColumn("_bucket", _bucket(F.col(point), width))
+    ).withColumn("_level", _level(lo, hi, width))
+    levels = r.groupBy(*keys).agg(F.collect_set("_level").alias("_levels"))
+    level = F.col("_level")
+    r = r.withColumn("_bucket", F.explode(F.sequence(_bucket(lo, level, width), _bucket(hi, level, width))))
+    p = points.where(F.col(point).isNotNull()).join(levels, list(keys)).withColumn("_level", F.explode("_levels"))
+    p = p.drop("_levels").withColumn("_bucket", _bucket(F.col(point), level, width))
     return (
-        p.join(r, [*keys, "_bucket"])
+        p.join(r, [*keys, "_level", "_bucket"])
         .where((F.col(point) >= F.col(start)) & (F.col(point) <= F.col(end)))
-        .drop("_bucket")
+        .drop("_level", "_bucket")
     )
 
 
@@ -63,17 +73,14 @@ def overlapping_ranges(
 ) -> DataFrame:
     """Pairs of ranges with equal ``keys`` that share at least one value, ends included.
 
-    Both sides are exploded into buckets; a pair is kept only in the bucket holding the start of
-    its overlap, so each pair appears once without a distinct.
+    Two ranges overlap when one of them starts inside the other, so each pair is found where the
+    later start lies, and appears once without a distinct. The inputs must not share column names
+    other than ``keys``.
     """
     ls, le = left_range
     rs, re = right_range
-
-    def spread(df: DataFrame, s: str, e: str) -> DataFrame:
-        ok = F.col(s).isNotNull() & F.col(e).isNotNull() & (F.col(s) <= F.col(e))
-        return df.where(ok).withColumn("_bucket", _covered(F.col(s), F.col(e), width))
-
-    joined = spread(left, ls, le).join(spread(right, rs, re), [*keys, "_bucket"])
-    lo = F.greatest(F.col(ls), F.col(rs))
-    hi = F.least(F.col(le), F.col(re))
-    return joined.where((lo <= hi) & (F.col("_bucket") == _bucket(lo, width))).drop("_bucket")
+    right_starts = right.where(F.col(rs) <= F.col(re))
+    left_starts = left.where(F.col(ls) <= F.col(le))
+    starts_right = point_in_range(right_starts, left, keys, rs, ls, le, width)
+    starts_left = point_in_range(left_starts, right, keys, ls, rs, re, width).where(F.col(ls) > F.col(rs))
+    return starts_left.unionByName(starts_right)

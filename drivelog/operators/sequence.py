@@ -11,6 +11,7 @@ block (a bounded sort), and then combine per-block results, which are small: a f
 - :func:`ordinal` numbers rows within a group by an order, from per-block row numbers plus the
   running count of earlier blocks.
 - :func:`with_previous` attaches the previous row of a group, crossing block edges.
+- :func:`with_neighbours` attaches one column of the rows before and after, likewise.
 - :func:`carried_forward` fills nulls with the last value before them, and :func:`running_totals`
   adds up columns along a position, both likewise.
 """
@@ -204,6 +205,27 @@ def with_previous(
     )
 
 
+def with_neighbours(df: DataFrame, group: Sequence[str], pos: str, col: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Add ``prev_<col>`` and ``next_<col>``: ``col``, never null, of the rows before and after in ``pos`` order.
+
+    They are null at a group's ends. Rows at the edges of a block look them up in a per-block table.
+    """
+    group = list(group)
+    b = df.withColumn("_block", block_of(pos, block_size))
+    ends = b.groupBy(*group, "_block").agg(F.min_by(col, pos).alias("_first"), F.max_by(col, pos).alias("_last"))
+    by_block = Window.partitionBy(*group).orderBy("_block")
+    around = ends.select(
+        *group, "_block", F.lag("_last").over(by_block).alias("_before"), F.lead("_first").over(by_block).alias("_after")
+    )
+    in_block = Window.partitionBy(*group, "_block").orderBy(pos)
+    return (
+        b.select("*", F.lag(col).over(in_block).alias(f"prev_{col}"), F.lead(col).over(in_block).alias(f"next_{col}"))
+        .join(around, [*group, "_block"])
+        .withColumns({f"prev_{col}": F.coalesce(f"prev_{col}", "_before"), f"next_{col}": F.coalesce(f"next_{col}", "_after")})
+        .drop("_block", "_before", "_after")
+    )
+
+
 def carried_forward(
     df: DataFrame, group: Sequence[str], pos: str, col: str, block_size: int = BLOCK_SIZE
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from drivelog.functions import epoch_text, has_signal, is_number
 from drivelog.operators.current import LOAD_KEYS, current_frames, keep_latest, latest_loads
 from drivelog.operators.detections import objects_seen
-from drivelog.operators.sequence import BLOCK_SIZE, block_of, carried_forward, ordinal, runs
+from drivelog.operators.sequence import BLOCK_SIZE, block_of, carried_forward, ordinal, runs, with_neighbours
 from drivelog.schema import MIN_SIGNAL_FRAMES
 
 INTERVAL_COLUMNS = ["record_name", "start_pos", "end_pos", "start_frame", "end_frame", "start_time", "end_time"]
@@ -147,27 +147,16 @@ def signal_transitions(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     """Every current frame with flags for a change of signal presence before and after it.
 
     ``section_start`` is 1 when the previous current frame exists and differs in having a signal;
-    ``section_end`` likewise for the next. A frame opens a section exactly when it starts a run of
-    equal presence that is not the recording's first, and closes one when it ends a run that is
-    not the last, so the flags come from the runs and are joined back by position.
+    ``section_end`` likewise for the next.
     """
-    r = signal_runs(frames, block_size)
-    opens = r.where(~F.col("at_start")).select(
-        *LOAD_KEYS, F.col("start_pos").alias("frame_pos"), F.lit(1).alias("s"), F.lit(0).alias("e")
-    )
-    closes = r.where(~F.col("at_end")).select(
-        *LOAD_KEYS, F.col("end_pos").alias("frame_pos"), F.lit(0).alias("s"), F.lit(1).alias("e")
-    )
-    edges = opens.unionByName(closes).groupBy(*LOAD_KEYS, "frame_pos").agg(
-        F.max("s").alias("s"), F.max("e").alias("e")
-    )
-    flagged = signal_frames(current_frames(frames)).join(edges, [*LOAD_KEYS, "frame_pos"], "left")
-    return flagged.select(
+    shown = signal_frames(current_frames(frames)).select("record_name", "frame_pos", "indicator")
+    differs = lambda side: F.coalesce((F.col(side) != F.col("indicator")).cast("int"), F.lit(0))
+    return with_neighbours(shown, ["record_name"], "frame_pos", "indicator", block_size).select(
         "record_name",
         "frame_pos",
         "indicator",
-        F.coalesce("s", F.lit(0)).cast("int").alias("section_start"),
-        F.coalesce("e", F.lit(0)).cast("int").alias("section_end"),
+        differs("prev_indicator").alias("section_start"),
+        differs("next_indicator").alias("section_end"),
     )
 
 

@@ -19,7 +19,7 @@ def fetch_frame_range(
     return retrieval.fetch_frame_range(read_frames(spark, tables_dir), record_name, frame_start, frame_end)
 
 
-def frame_slice(spark: SparkSession, tables_dir: str, record_name: str = "record_0", a: int = -2, b: int = 99) -> DataFrame:
+def frame_slice(spark: SparkSession, tables_dir: str, record_name: str = "record_0", a: int = -99, b: int = -2) -> DataFrame:
     """Current frames of one recording by position, end excluded, negative bounds from the end."""
     return retrieval.frame_slice(read_frames(spark, tables_dir), record_name, a, b)
 

@@ -2,32 +2,24 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this must be set (a machine-local folder is not visible to all executors).
-    Only a local-mode session without one gets a fresh folder of its own, which is then also
-    registered as the session's checkpoint directory.
+    A session without one uses a folder in its warehouse, which all executors see too; that is
+    then also registered as the session's checkpoint directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write tables or checkpoints need a shared folder"
-        )
-    folder = tempfile.mkdtemp(prefix="drivelog-ckpt-")
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
 
@@ -36,3 +28,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root, for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/drivelog/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table in a fresh folder and read back.
+
+    It cuts the lineage: executors lost later cost no recomputation of what is stored.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drivelog import schema as S
-from drivelog.sources.landing import inspect_files, load_files, quarantined, record_name_from_file
+from drivelog.session import stored
+from drivelog.sources.landing import inspect_files, load_files, parse_files, quarantined, record_name_from_file
 from drivelog.sources.store import read_store, stamp_load, write_frames
 from drivelog.streaming.versions import read_batches, run_to_end, write_batch
 
@@ -36,8 +37,10 @@ def maintain_store(stream: DataFrame, landed_root: str, store_path: str, quarant
             S.RECORDING_FILES.fields
             + [T.StructField("batch", T.IntegerType()), T.StructField("record_name", T.StringType())]
         )
-        landed = read_batches(spark, landed_root, landed_schema).join(touched, "record_name", "left_semi")
-        files = landed.select(*[f.name for f in S.RECORDING_FILES.fields])
+        landed = read_batches(spark, landed_root, landed_schema)
+        landed = landed.withColumn("record_name", F.coalesce("record_name", F.lit("")))  # no folder can be named ''
+        landed = landed.join(touched, "record_name", "left_semi")
+        files = stored(parse_files(landed.select(*[f.name for f in S.RECORDING_FILES.fields])), "parsed")
         write_frames(stamp_load(load_files(files)), store_path, replace="recordings")
 
     run_to_end(stream.writeStream, process, checkpoint)

@@ -40,3 +40,15 @@ def test_overlapping_ranges(spark, left, right, width):
         if ak == bk and None not in (s1, e1, s2, e2) and s1 <= e1 and s2 <= e2 and max(s1, s2) <= min(e1, e2)
     )
     assert got == want
+
+
+def test_ranges_of_any_length(spark):
+    """One corrupt frame number makes a range of any length; it still meets every point inside it."""
+    far = 2**62
+    r = spark.createDataFrame([("a", 1, 0, far), ("a", 2, -far, 5), ("a", 3, 4, 6), ("a", 4, 0, 70_000)], "k string, rid int, s bigint, e bigint")
+    p = spark.createDataFrame([("a", 1, 5), ("a", 2, 69_999), ("a", 3, far - 1), ("a", 4, -7)], "k string, pid int, v bigint")
+    got = {(row.pid, row.rid) for row in point_in_range(p, r, ["k"], "v", "s", "e").collect()}
+    assert got == {(1, 1), (1, 2), (1, 3), (1, 4), (2, 1), (2, 4), (3, 1), (4, 2)}
+    other = r.toDF("k", "other", "s2", "e2")
+    pairs = sorted((row.rid, row.other) for row in overlapping_ranges(r, other, ["k"], ("s", "e"), ("s2", "e2")).collect())
+    assert pairs == [(a, b) for a in range(1, 5) for b in range(1, 5)]

@@ -51,3 +51,16 @@ def test_load_split_over_batches(spark):
 
     sf.maintain_summaries(sf.read_frame_stream(spark, f"{root}/landing"), f"{root}/state-sum", f"{root}/sum", f"{root}/ck3", 3)
     assert rows_of(sf.streamed_summaries(spark, f"{root}/sum")) == rows_of(summarize(everything))
+
+
+def test_stream_loads_a_recording_without_a_name(spark):
+    from drivelog import schema as S
+    from drivelog.streaming import ingest
+
+    root = fresh_dir(spark, "test-unnamed")
+    rows = [(".json", '[{"sequenceNum": 4}]', A), ("b.json", '[{"sequenceNum": 5}]', A)]
+    spark.createDataFrame(rows, S.RECORDING_FILES).coalesce(1).write.parquet(f"{root}/landing")
+    files = ingest.read_file_stream(spark, f"{root}/landing")
+    ingest.maintain_store(files, f"{root}/landed", f"{root}/store", f"{root}/quarantine", f"{root}/ck")
+    got = {(r.record_name, r.sequenceNum) for r in ingest.streamed_ingest(spark, f"{root}/landed", f"{root}/store").collect()}
+    assert got == {("", 4), ("b", 5)}
