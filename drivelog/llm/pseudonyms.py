@@ -37,8 +37,8 @@ NUMBER = re.compile(
     )""",
     re.VERBOSE,
 )
-#: What a text must contain for NUMBER to match anywhere.
-LIKELY = re.compile(r"\d[\d ().-]{5}")
+#: What every match of NUMBER contains: a run of digits and separators, or the start of an IBAN.
+LIKELY = re.compile(r"\d(?:[\d ()./-]{5}|(?<=[A-Za-z]{2}\d)\d ?[0-9A-Za-z]{4})")
 
 
 class Feistel:
@@ -183,8 +183,7 @@ class Pseudonymiser:
             text = EMAIL.sub(self.email, text)
         if LIKELY.search(text):
             text = NUMBER.sub(self.number, text)
-            text = SECRET.sub(self.secret, text)
-        return text
+        return SECRET.sub(self.secret, text)
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
