@@ -1,9 +1,10 @@
 """Benchmark items found in documents, also when their numbers, names or units were changed.
 
 Numbers, units and names become typed placeholders; what is left of a text is its template. Hashes
-of template windows of documents are joined with those of benchmark items. The words behind the
-placeholders then have to agree: each value of the item must stand for one value of the document,
-and the other way round. Everything is DataFrame functions.
+of template windows of documents are joined with those of benchmark items. Where one is found, the
+whole item is compared with the document's words. The words behind the placeholders then have to
+agree: each value of the item must stand for one value of the document, and the other way round.
+Everything is DataFrame functions.
 
 Defined cases: null and empty texts match nothing; an item shorter than a window is one shorter
 window and matches only where a text has the same window length, so it is found in texts that
@@ -12,6 +13,8 @@ consist of it; equal items are reported each; empty tables give no rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,15 +57,79 @@ def _computed(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def _windows(df: DataFrame, key: str, size: int) -> DataFrame:
-    """Hash of the template of every window of ``size`` words, with its position and the text's words."""
-    words, at = f"{key}_words", f"{key}_at"
-    df = df.where(F.length(F.trim("text")) > 0).select(F.col(key), F.col("text"))
-    df = _computed(df, **{words: template_words(F.col("text"))}).drop("text")
-    df = _computed(df, hashes=F.transform(words, lambda w: F.xxhash64(F.when(w < "\x04", F.substring(w, 1, 1)).otherwise(w))))
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
+def _worded(df: DataFrame, key: str) -> DataFrame:
+    """``key`` and the template ``words`` of each text that has any."""
+    df = df.where(F.length(F.trim("text")) > 0).select(key, "text")
+    return _computed(df, words=template_words(F.col("text"))).drop("text")
+
+
+def _own(word: Column) -> Column:
+    """A template word without the mark of its slot."""
+    return F.translate(word, NUMBER + UNIT + NAME, "")
+
+
+def _windows(df: DataFrame, size: int, literal: bool = False) -> DataFrame:
+    """``df`` with the place ``at`` and the hash of every window of ``size`` words.
+
+    The hash is that of the template, or of the window's own words if ``literal``.
+    """
+    template = lambda w: F.when(w < "\x04", F.substring(w, 1, 1)).otherwise(w)
+    hashed = _computed(df, hashes=F.transform("words", lambda w: F.xxhash64(_own(w) if literal else template(w))))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
     windows = F.transform(starts, lambda i: F.xxhash64(F.slice("hashes", i, size)))
-    return df.select(key, words, F.posexplode(windows).alias(at, "window"))
+    return hashed.select(*df.columns, F.posexplode(windows).alias("at", "window"))
+
+
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= BROADCAST_WINDOWS else df
+
+
+def _places(docs: DataFrame, items: DataFrame, size: int, least_share: float) -> DataFrame:
+    """Where items may lie: ``doc_id``, ``item_id``, its length ``n`` and ``first``, the place of its first word.
+
+    Windows that are mostly slots would match any list of numbers, so they are looked up by their own
+    words. That is only needed for items that have so many of them that a copy may hold no others.
+    """
+    words = F.slice("words", F.col("at") + 1, size)
+    plain = F.size(F.filter(words, lambda w: w >= "\x04")) * 2 > F.size(words)
+    windows = _windows(items, size).withColumn("plain", plain)
+    slotted = windows.groupBy("item_id").agg(F.avg(F.when(F.col("plain"), 0).otherwise(1)).alias("part"))
+    slotted = items.join(slotted.where(F.col("part") >= least_share).select("item_id"), "item_id")
+    found = []
+    for literal, own in ((False, windows.where("plain")), (True, _windows(slotted, size, literal=True).where(~plain))):
+        own = stored(own.select("item_id", F.size("words").alias("n"), F.col("at").alias("item_at"), "window"), "windows")
+        if (rows := own.count()) or not literal:
+            at = _windows(_worded(docs, "doc_id"), size, literal).select("doc_id", "at", "window")
+            found.append(at.join(_small(own, rows), "window").select("doc_id", "item_id", "n", (F.col("at") - F.col("item_at")).alias("first")))
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _compared(docs: DataFrame, items: DataFrame, places: DataFrame, size: int) -> DataFrame:
+    """Each place with ``found``, the item's windows that the document holds there, and the values in their ``slots``."""
+    by_doc = stored(places.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "n", "first")).alias("places")), "places")
+    docs = docs.select("doc_id", "text").join(_small(by_doc, by_doc.count()), "doc_id")
+    docs = _computed(docs, words=template_words(F.col("text"))).select("doc_id", "words", F.inline("places"))
+    # A document may begin inside the item.
+    docs = docs.withColumn("skipped", F.greatest(-F.col("first"), F.lit(0)))
+    part = lambda words, start: F.slice(words, start + F.col("skipped") + 1, F.col("n") - F.col("skipped"))
+    docs = docs.select("doc_id", "item_id", "n", "first", "skipped", part("words", F.col("first")).alias("doc"))
+    both = docs.join(_small(items, items.count()), "item_id").withColumn("item", part("words", F.lit(0))).drop("words")
+    both = _computed(both, pairs=F.arrays_zip("item", "doc")).drop("item", "doc")
+    alike = lambda p: (_own(p["item"]) == _own(p["doc"])) | (p["item"] < "\x04") & (F.substring(p["item"], 1, 1) == F.substring(p["doc"], 1, 1))
+    both = _computed(both, same=F.transform("pairs", lambda p: F.coalesce(alike(p), F.lit(False))))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("same") - size + 1, F.lit(1)))
+    whole = F.size("same") >= F.least(F.lit(size), "n")
+    both = _computed(both, starts=F.filter(starts, lambda i: whole & ~F.array_contains(F.slice("same", i, size), False)))
+    slots = F.flatten(F.transform("starts", lambda i: F.filter(F.slice("pairs", i, size), lambda p: p["item"] < "\x04")))
+    slots = F.transform(slots, lambda p: F.struct(_own(p["item"]).alias("item"), _own(p["doc"]).alias("doc")))
+    return both.select(
+        "doc_id",
+        "item_id",
+        "first",
+        F.greatest(F.col("n") - size + 1, F.lit(1)).alias("windows"),
+        F.transform("starts", lambda i: i + F.col("skipped")).alias("found"),
+        F.array_distinct(slots).alias("slots"),
+    )
 
 
 def find_contamination(
@@ -73,26 +140,16 @@ def find_contamination(
     ``share`` is the part of the item's windows found; ``verbatim`` says that all slots hold the
     item's own values.
     """
-    items = stored(_windows(benchmark, "item_id", size), "benchmark")
-    count = items.count()
-    per_item = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("windows"))
-    items = items.select("item_id", "item_id_at", "window", F.slice("item_id_words", F.col("item_id_at") + 1, size).alias("item_words"))
-    # Windows that are mostly slots would match any list of numbers.
-    items = items.where(F.size(F.filter("item_words", lambda w: w >= "\x04")) * 2 > F.size("item_words"))
-    found = _windows(docs, "doc_id", size).join(F.broadcast(items) if count <= BROADCAST_WINDOWS else items, "window")
-    found = found.select(
-        "doc_id", "item_id", "item_id_at", "item_words", F.slice("doc_id_words", F.col("doc_id_at") + 1, size).alias("doc_words")
-    )
-    pairs = F.filter(F.arrays_zip("item_words", "doc_words"), lambda p: p["item_words"] < "\x04")
-    slots = F.array_distinct(F.flatten(F.collect_set(pairs)))  # an item has few windows, and few of them differ
+    items = stored(_worded(benchmark, "item_id"), "benchmark")
+    places = _compared(docs, items, _places(docs, items, size, least_share), size)
+    union = lambda c: F.array_distinct(F.flatten(F.collect_list(c)))
     values = lambda side: F.size(F.array_distinct(F.transform("slots", lambda p: p[side])))
     return (
-        found.groupBy("doc_id", "item_id")
-        .agg(F.count_distinct("item_id_at").alias("matched"), slots.alias("slots"))
-        .join(per_item, "item_id")
+        places.groupBy("doc_id", "item_id")
+        .agg(F.size(union("found")).cast("long").alias("matched"), F.first("windows").alias("windows"), union("slots").alias("slots"))
         .withColumn("share", F.col("matched") / F.col("windows"))
-        .where((F.col("share") >= least_share) & (values("item_words") == F.size("slots")) & (values("doc_words") == F.size("slots")))
-        .select("doc_id", "item_id", "matched", "share", F.forall("slots", lambda p: p["item_words"] == p["doc_words"]).alias("verbatim"))
+        .where((F.col("share") >= least_share) & (values("item") == F.size("slots")) & (values("doc") == F.size("slots")))
+        .select("doc_id", "item_id", "matched", "share", F.forall("slots", lambda p: p["item"] == p["doc"]).alias("verbatim"))
     )
 
 
