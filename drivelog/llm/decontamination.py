@@ -4,6 +4,7 @@ Numbers, units and names become typed placeholders; what is left of a text is it
 of template windows of documents are joined with those of benchmark items. Where one is found, the
 whole item is compared with the document's words. The words behind the placeholders then have to
 agree: each value of the item must stand for one value of the document, and the other way round.
+That is asked of each occurrence, as a document may hold an item several times with other values.
 Everything is DataFrame functions.
 
 Defined cases: null and empty texts match nothing; an item shorter than a window is one shorter
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivelog.session import stored
@@ -23,6 +24,8 @@ from drivelog.session import stored
 WINDOW = 8
 #: Share of an item's windows that a document must hold.
 LEAST_SHARE = 0.5
+#: Words by which one occurrence may shift against the item at once, where a value has more or fewer words.
+SHIFT = 3
 #: Benchmark windows that are sent to every executor; beyond, both sides are shuffled.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -132,24 +135,43 @@ def _compared(docs: DataFrame, items: DataFrame, places: DataFrame, size: int) -
     )
 
 
+def _occurrences(places: DataFrame) -> DataFrame:
+    """Each place once for every ``occurrence`` that it may be part of.
+
+    That is the place alone, as an item may resemble itself some words on; places near each other,
+    where values have more or fewer words than the item's; and all of the document, where other
+    text comes between the parts of the item.
+    """
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy("first")
+    apart = F.coalesce(F.col("first") - F.lag("first").over(in_order) > SHIFT, F.lit(True)).cast("int")
+    run = places.withColumn("apart", apart).withColumn("run", F.sum("apart").over(in_order))
+    kinds = [("place", F.col("first")), ("run", F.col("run")), ("document", F.lit(0))]
+    each = F.array(*[F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at")) for kind, at in kinds])
+    return run.withColumn("occurrence", F.explode(each)).drop("apart", "run")
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least_share: float = LEAST_SHARE
 ) -> DataFrame:
     """Pairs of ``doc_id`` and ``item_id`` where the document holds the item or a variant of it.
 
-    ``share`` is the part of the item's windows found; ``verbatim`` says that all slots hold the
-    item's own values.
+    ``share`` is the part of the item's windows found, in the fullest occurrence; ``verbatim`` says
+    that all slots hold the item's own values there.
     """
     items = stored(_worded(benchmark, "item_id"), "benchmark")
     places = _compared(docs, items, _places(docs, items, size, least_share), size)
     union = lambda c: F.array_distinct(F.flatten(F.collect_list(c)))
     values = lambda side: F.size(F.array_distinct(F.transform("slots", lambda p: p[side])))
+    verbatim = F.forall("slots", lambda p: p["item"] == p["doc"])
     return (
-        places.groupBy("doc_id", "item_id")
+        _occurrences(places)
+        .groupBy("doc_id", "item_id", "occurrence")
         .agg(F.size(union("found")).cast("long").alias("matched"), F.first("windows").alias("windows"), union("slots").alias("slots"))
         .withColumn("share", F.col("matched") / F.col("windows"))
         .where((F.col("share") >= least_share) & (values("item") == F.size("slots")) & (values("doc") == F.size("slots")))
-        .select("doc_id", "item_id", "matched", "share", F.forall("slots", lambda p: p["item"] == p["doc"]).alias("verbatim"))
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(F.struct("matched", "share", verbatim.alias("verbatim"))).alias("fullest"))
+        .select("doc_id", "item_id", "fullest.*")
     )
 
 
