@@ -8,8 +8,7 @@ That is asked of each occurrence, as a document may hold an item several times w
 Everything is DataFrame functions.
 
 Defined cases: null and empty texts match nothing; an item shorter than a window is one shorter
-window and matches only where a text has the same window length, so it is found in texts that
-consist of it; equal items are reported each; empty tables give no rows.
+window and is found only with its own words; equal items are reported each; empty tables give no rows.
 """
 
 from __future__ import annotations
@@ -92,17 +91,23 @@ def _places(docs: DataFrame, items: DataFrame, size: int, least_share: float) ->
 
     Windows that are mostly slots would match any list of numbers, so they are looked up by their own
     words. That is only needed for items that have so many of them that a copy may hold no others.
+    Items shorter than a window are looked up by their own words too, in windows of their length.
     """
+    short = items.where(F.size("words") < size)
+    items = items.where(F.size("words") >= size)
     words = F.slice("words", F.col("at") + 1, size)
     plain = F.size(F.filter(words, lambda w: w >= "\x04")) * 2 > F.size(words)
     windows = _windows(items, size).withColumn("plain", plain)
     slotted = windows.groupBy("item_id").agg(F.avg(F.when(F.col("plain"), 0).otherwise(1)).alias("part"))
     slotted = items.join(slotted.where(F.col("part") >= least_share).select("item_id"), "item_id")
+    anchors = [(size, False, windows.where("plain")), (size, True, _windows(slotted, size, literal=True).where(~plain))]
+    for (length,) in short.select(F.size("words")).distinct().collect():
+        anchors.append((length, True, _windows(short.where(F.size("words") == length), length, literal=True)))
     found = []
-    for literal, own in ((False, windows.where("plain")), (True, _windows(slotted, size, literal=True).where(~plain))):
+    for length, literal, own in anchors:
         own = stored(own.select("item_id", F.size("words").alias("n"), F.col("at").alias("item_at"), "window"), "windows")
         if (rows := own.count()) or not literal:
-            at = _windows(_worded(docs, "doc_id"), size, literal).select("doc_id", "at", "window")
+            at = _windows(_worded(docs, "doc_id"), length, literal).select("doc_id", "at", "window")
             found.append(at.join(_small(own, rows), "window").select("doc_id", "item_id", "n", (F.col("at") - F.col("item_at")).alias("first")))
     return reduce(DataFrame.union, found).distinct()
 
@@ -118,7 +123,8 @@ def _compared(docs: DataFrame, items: DataFrame, places: DataFrame, size: int) -
     docs = docs.select("doc_id", "item_id", "n", "first", "skipped", part("words", F.col("first")).alias("doc"))
     both = docs.join(_small(items, items.count()), "item_id").withColumn("item", part("words", F.lit(0))).drop("words")
     both = _computed(both, pairs=F.arrays_zip("item", "doc")).drop("item", "doc")
-    alike = lambda p: (_own(p["item"]) == _own(p["doc"])) | (p["item"] < "\x04") & (F.substring(p["item"], 1, 1) == F.substring(p["doc"], 1, 1))
+    filled = lambda p: (p["item"] < "\x04") & (F.substring(p["item"], 1, 1) == F.substring(p["doc"], 1, 1))
+    alike = lambda p: (_own(p["item"]) == _own(p["doc"])) | (F.col("n") >= size) & filled(p)
     both = _computed(both, same=F.transform("pairs", lambda p: F.coalesce(alike(p), F.lit(False))))
     starts = F.sequence(F.lit(1), F.greatest(F.size("same") - size + 1, F.lit(1)))
     whole = F.size("same") >= F.least(F.lit(size), "n")
