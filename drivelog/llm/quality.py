@@ -26,6 +26,8 @@ from drivelog.llm.rows import bounded_sample
 
 BLOCK = 1024
 LEVEL = 3
+#: Bytes of a text that stand together in a dictionary.
+EXCERPT = 200
 
 
 class QualityModel(NamedTuple):
@@ -58,8 +60,19 @@ class Compressors:
         return 1.0, 10 * (bad - good) / max(1, plain), plain / max(1, len(text))
 
 
+def excerpts(text: bytes, size: int) -> bytes:
+    """About ``size`` bytes of ``text``, in pieces spread evenly from its start to its end."""
+    pieces = max(2, size // EXCERPT)
+    if len(text) <= max(size, pieces * EXCERPT):
+        return text
+    return b"\n".join(text[a : a + EXCERPT] for a in (i * (len(text) - EXCERPT) // (pieces - 1) for i in range(pieces)))
+
+
 def fit(sample: pd.DataFrame, dictionary_bytes: int = 400_000, seed: int = 3) -> QualityModel:
-    """Learn from ``text`` and ``quality`` (1 good, 0 bad): half the rows fill dictionaries."""
+    """Learn from ``text`` and ``quality`` (1 good, 0 bad): half the rows fill dictionaries.
+
+    Each of these rows has a share in its dictionary, of at least 600 bytes however many there are.
+    """
     sample = sample.dropna().sample(frac=1, random_state=seed)
     sample = sample[sample["text"].str.len() > 0]
     good = sample["quality"].to_numpy() == 1
@@ -74,7 +87,7 @@ def fit(sample: pd.DataFrame, dictionary_bytes: int = 400_000, seed: int = 3) ->
     def joined(label: bool) -> bytes:
         own = [texts[i] for i in np.flatnonzero(half & (good == label))]
         share = max(600, dictionary_bytes // len(own))
-        return b"\n".join(t[:share] for t in own)[:dictionary_bytes]
+        return b"\n".join(excerpts(t, share) for t in own)
 
     dictionaries = joined(True), joined(False)
     tools = Compressors(*dictionaries)
