@@ -6,18 +6,21 @@ Each takes ``(spark, tables_dir)`` and reads ``documents.parquet``, ``pages.parq
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivelog.llm import archives, content, decontamination, language, mixing, neighbours, packing, pseudonyms, quality, similarity
+from drivelog.llm import archives, codebooks, content, decontamination, language, mixing, neighbours, packing, pseudonyms, quality, similarity, token_files
 from drivelog.llm.rows import held_out
 from drivelog.session import fresh_dir
 
 #: Texts that score below are rejected.
 LEAST_QUALITY = 0.3
 TOKENIZER = "byte_bpe_50k.json"
+#: Token that ends each document in token files.
+END_ID = 2
 #: Setting that holds the secret of the pseudonyms. The default is for trials: whoever knows it can undo them.
 KEY_SETTING = "spark.drivelog.pseudonymKey"
 TRIAL_KEY = "trial"
@@ -101,3 +104,21 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify_language(docs.select("doc_id", "text"), model).select(
         "doc_id", apart.alias("held_out"), "lang_pred", "score"
     )
+
+
+def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents in compressed files, and say where each document lies in them."""
+    path = fresh_dir(spark, "token_files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    token_files.write_token_files(_read(spark, tables_dir, "documents"), path, tokenizer, END_ID)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings as codes of 16 bytes, with the error of each and of its label, and a digest of the codebooks."""
+    codes, books = codebooks.encode_vectors(_read(spark, tables_dir, "embeddings"), ("vec_id", "label"))
+    digest = hashlib.sha256(",".join(map(str, books.astype(int).ravel().tolist())).encode()).hexdigest()
+    totals = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -18,7 +18,9 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2_000_000
 
 _rng = np.random.default_rng(20_240_607)
-_VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Hash values of bytes, telling A-Z from a-z or not.
+EXACT = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_VALUE = EXACT.copy()
 _VALUE[65:91] = _VALUE[97:123]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -72,11 +74,16 @@ class Hashed(NamedTuple):
         return mix((self.total[end] - self.total[start]) * self.inverse[start])
 
 
-def hashed(data: np.ndarray) -> Hashed:
-    size = 1 << max(16, int(len(data)).bit_length())
+def hashed(data: np.ndarray, value: np.ndarray = _VALUE) -> Hashed:
+    return hashed_values(value[data])
+
+
+def hashed_values(values: np.ndarray) -> Hashed:
+    """The same for a sequence of 64-bit values, such as the hashes of words."""
+    size = 1 << max(16, int(len(values)).bit_length())
     power, inverse = _powers(size)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUE[data] * power[: len(data)], out=total[1:])
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[: len(values)], out=total[1:])
     return Hashed(total, inverse)
 
 
@@ -109,6 +116,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
                 yield batch.slice(a, b - a)
 
 
+def gathered(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` that begin at ``start`` and hold ``size`` each, one after the other."""
+    shift = start - (np.cumsum(size) - size)
+    return values[np.repeat(shift, size) + np.arange(int(size.sum()))]
+
+
 def sum_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sums of ``values`` (one for each word) by text."""
     total = np.zeros(len(values) + 1, np.float64)
