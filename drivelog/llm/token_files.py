@@ -41,7 +41,7 @@ WORD_BITS = 20
 #: Documents handed back at once.
 DOCUMENTS = 2000
 
-SHARDS = "part int, shard int, ids long, ends array<long>, terminals int, rules binary, sizes binary, symbols binary"
+SHARDS = "part int, before long, ids long, ends array<long>, terminals int, rules binary, sizes binary, symbols binary"
 
 
 class WordEncoder:
@@ -230,14 +230,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
     kind = docs.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _encoder(tokenizer), TaskContext.get().partitionId()
-        for number, (keys, ends, ids) in enumerate(_shards(batches, encoder, end_id)):
+        encoder, part, before = _encoder(tokenizer), TaskContext.get().partitionId(), 0
+        for keys, ends, ids in _shards(batches, encoder, end_id):
             grammar = compress(ids, encoder.terminals, end_id)
             parts = (grammar.rules.astype("<u4"), grammar.sizes.astype("<i8"), grammar.symbols.astype("<u4"))
-            row = [part, number, len(ids), ends.tolist(), encoder.terminals, *(p.tobytes() for p in parts)]
+            row = [part, before, len(ids), ends.tolist(), encoder.terminals, *(p.tobytes() for p in parts)]
             columns = [pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys)]
-            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+            kinds = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
             columns += [pa.array([value], t) for value, t in zip(row, kinds, strict=True)]
+            before += len(ids)
             yield pa.RecordBatch.from_arrays(columns, ["keys", *(c.split()[0] for c in SHARDS.split(", "))])
 
     docs.mapInArrow(run, f"keys array<{kind}>, {SHARDS}").write.option("compression", "zstd").parquet(path)
@@ -283,12 +284,11 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     """
     files = spark.read.parquet(path)
     kind = files.schema["keys"].dataType.elementType.simpleString()
-    by_part = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = files.groupBy("part").agg(F.sum("ids").alias("ids"))
-    before = parts.select("part", F.coalesce(F.sum("ids").over(by_part), F.lit(0)).alias("before_part"))
-    in_part = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    before = files.select("part", "shard", F.coalesce(F.sum("ids").over(in_part), F.lit(0)).alias("before")).join(before, "part")
-    placed = files.join(before.select("part", "shard", (F.col("before") + F.col("before_part")).alias("before")), ["part", "shard"])
+    parts = parts.select("part", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("_earlier"))
+    # One row for each task that wrote files, so the broadcast does not grow with the documents of a task.
+    placed = files.join(F.broadcast(parts), "part").withColumn("before", F.col("before") + F.col("_earlier"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
