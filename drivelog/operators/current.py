@@ -12,6 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LOAD_KEYS = ["record_name", "loaded_at"]
+#: Mark on the column ``loaded_at`` of frames without superseded loads.
+CURRENT = "one_load_each"
+
+
+def marked_current(frames: DataFrame) -> DataFrame:
+    """``frames`` marked as holding one load of each recording, which then is not looked for again."""
+    return frames.withMetadata("loaded_at", {CURRENT: True})
+
+
+def _is_current(frames: DataFrame) -> bool:
+    return frames.schema["loaded_at"].metadata.get(CURRENT, False)
+
+
+def loads_to_keep(frames: DataFrame) -> DataFrame | None:
+    """The latest loads, or none where every load is one."""
+    return None if _is_current(frames) else latest_loads(frames)
 
 
 def latest_loads(frames: DataFrame) -> DataFrame:
@@ -34,7 +50,7 @@ def keep_latest(df: DataFrame, frames: DataFrame) -> DataFrame:
     Superseded loads are few, so adaptive execution can broadcast them where a table of all
     recordings would force a shuffle of whole frames.
     """
-    return df.join(superseded_loads(frames), LOAD_KEYS, "left_anti")
+    return df if _is_current(frames) else df.join(superseded_loads(frames), LOAD_KEYS, "left_anti")
 
 
 def current_frames(frames: DataFrame) -> DataFrame:

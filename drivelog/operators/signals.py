@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivelog.functions import epoch_text, has_signal, is_number
-from drivelog.operators.current import LOAD_KEYS, current_frames, keep_latest, latest_loads
+from drivelog.operators.current import LOAD_KEYS, current_frames, keep_latest, loads_to_keep
 from drivelog.operators.detections import objects_seen
 from drivelog.operators.sequence import BLOCK_SIZE, block_of, carried_forward, ordinal, runs, with_neighbours
 from drivelog.schema import MIN_SIGNAL_FRAMES
@@ -40,7 +40,7 @@ def signal_runs(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """
     return runs(
         signal_frames(frames), LOAD_KEYS, "frame_pos", "indicator", ["seq", "ts"], block_size,
-        keep=latest_loads(frames),
+        keep=loads_to_keep(frames),
     )
 
 
@@ -189,7 +189,7 @@ def signal_colour_runs(frames: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
         F.col("autoDrivingCar.timestampSec").alias("ts"),
         F.when(has_signal(signal) == 1, signal).otherwise("None").alias("signal"),
     )
-    colours = runs(shown, LOAD_KEYS, "frame_pos", "signal", ["seq", "ts"], block_size, keep=latest_loads(frames))
+    colours = runs(shown, LOAD_KEYS, "frame_pos", "signal", ["seq", "ts"], block_size, keep=loads_to_keep(frames))
     intervals = signal_intervals(frames, block_size=block_size).select(
         "record_name", "start_pos", F.struct(F.col("start_pos").alias("first"), F.col("end_pos").alias("last")).alias("interval")
     )
@@ -225,7 +225,7 @@ def find_scenes(
     shown = frames.select(*LOAD_KEYS, "frame_pos", F.col("sequenceNum").alias("seq"), "trafficSignal", objects.alias("objects"))
     match = (F.col("trafficSignal.currentSignal") == signal) & (F.col("objects") >= min_objects)
     shown = shown.withColumn("match", F.coalesce(match, F.lit(False)))
-    scenes = runs(shown, LOAD_KEYS, "frame_pos", "match", ["seq"], block_size, keep=latest_loads(frames), peaks=["objects"])
+    scenes = runs(shown, LOAD_KEYS, "frame_pos", "match", ["seq"], block_size, keep=loads_to_keep(frames), peaks=["objects"])
     return scenes.where(F.col("match") & (F.col("frames") > 1)).select(
         "record_name",
         "start_pos",
