@@ -81,27 +81,18 @@ def stitch_pieces(
 
     Pieces that touch neither edge of their block are whole runs already. Only a block's first
     and last piece can continue across its edges: at most two per block, so ordering them per
-    group touches a few rows per block, and even the largest group stays small here.
+    group touches a few rows per block, and even the largest group stays small here. Both kinds go
+    through the same window, where each whole run is a partition of its own, so that the pieces are computed once.
     """
-    group = list(group)
-    out_cols = [*group, value, "start_pos", "end_pos", "frames"]
-    out_cols += [f"start_{c}" for c in carry] + [f"end_{c}" for c in carry] + [f"peak_{c}" for c in peaks]
-
-    interior = pieces.where(~F.col("_first") & ~F.col("_last")).select(
-        *out_cols, F.lit(False).alias("at_start"), F.lit(False).alias("at_end")
-    )
-
-    edges = pieces.where(F.col("_first") | F.col("_last"))
-    by_pos = Window.partitionBy(*group).orderBy("start_pos")
-    joins_prev = (
-        F.lag("_last").over(by_pos)
-        & F.col("_first")
-        & (F.lag(value).over(by_pos) == F.col(value))
-    )
-    edges = (
-        edges.withColumn("_cont", F.coalesce(joins_prev, F.lit(False)))
-        .withColumn("at_start", F.lag("start_pos").over(by_pos).isNull())
-        .withColumn("at_end", F.lead("start_pos").over(by_pos).isNull())
+    edge = F.col("_first") | F.col("_last")
+    keys = [*group, "_own"]
+    pieces = pieces.withColumn("_own", F.when(edge, F.lit(-1)).otherwise(F.col("start_pos")))
+    by_pos = Window.partitionBy(*keys).orderBy("start_pos")
+    joins_prev = F.lag("_last").over(by_pos) & F.col("_first") & (F.lag(value).over(by_pos) == F.col(value))
+    chained = (
+        pieces.withColumn("_cont", F.coalesce(joins_prev, F.lit(False)))
+        .withColumn("at_start", edge & F.lag("start_pos").over(by_pos).isNull())
+        .withColumn("at_end", edge & F.lead("start_pos").over(by_pos).isNull())
         .withColumn(
             "_chain",
             F.sum(F.when(F.col("_cont"), 0).otherwise(1)).over(
@@ -109,7 +100,7 @@ def stitch_pieces(
             ),
         )
     )
-    chained = edges.groupBy(*group, "_chain").agg(
+    return chained.groupBy(*keys, "_chain").agg(
         F.min(value).alias(value),
         F.min("start_pos").alias("start_pos"),
         F.max("end_pos").alias("end_pos"),
@@ -119,8 +110,7 @@ def stitch_pieces(
         *[F.max(f"peak_{c}").alias(f"peak_{c}") for c in peaks],
         F.max("at_start").alias("at_start"),
         F.max("at_end").alias("at_end"),
-    )
-    return interior.unionByName(chained.select(*out_cols, "at_start", "at_end"))
+    ).drop("_own", "_chain")
 
 
 def runs(

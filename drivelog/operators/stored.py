@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivelog import schema as S
-from drivelog.operators.ordering import global_position
+from drivelog.operators.ordering import global_position, group_position
 
 
 def latest_documents(stored: DataFrame) -> DataFrame:
@@ -82,6 +82,19 @@ def summaries_to_json(stored: DataFrame) -> DataFrame:
     return doc.select("record_name", F.to_json(body, {"ignoreNullFields": "false"}).alias("document"))
 
 
+def ranked_documents(stored: DataFrame) -> DataFrame:
+    """Every recording's stored document in the order of each sort key that the ranking endpoint documents.
+
+    Only names and counts are ranked; the documents, lists included, join their places afterwards.
+    """
+    keys = [f"{kind}_count" for kind in S.KINDS]
+    counts = latest_documents(_counts(stored))
+    places = counts.select("record_name", F.explode(F.array(*[F.struct(F.lit(k).alias("sort_key"), F.col(k).alias("n")) for k in keys])).alias("k"))
+    order = [F.col("n").asc_nulls_first(), F.col("record_name").asc()]
+    ranked = group_position(places.select("k.*", "record_name"), ["sort_key"], order, "position", base=1)
+    return ranked.join(summaries_to_json(stored), "record_name").select("sort_key", "position", "record_name", "document")
+
+
 def merge_summaries(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Upsert: a recording with a new summary takes it; others keep their latest stored document."""
     fresh = new.select(*S.SUMMARY_COLUMNS, F.lit("new").alias("origin"))

@@ -8,6 +8,8 @@ from drivelog.operators import frames as frame_ops
 from drivelog.operators import signals, stored, summaries, tracks
 from drivelog.operators.stored import check_sort_key
 from drivelog.session import fresh_dir
+from drivelog.session import stored as stored_table
+from drivelog.sources.arrays import write_json_arrays
 from drivelog.sources.store import read_summaries, upsert_summaries, write_summaries
 from drivelog.sources.tables import read_frames, read_stored_summaries
 
@@ -122,3 +124,13 @@ def refresh_stored_summaries(frames: DataFrame, docs: DataFrame, out_path: str)
     fresh = summaries.summarize(frames.join(todo, "record_name", "left_semi"))
     written = upsert_summaries(fresh, docs, out_path)
     return written.join(todo, "record_name", "left_semi").select(*fresh.columns)
+
+
+def publish_rankings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every answer of the ranking endpoint: ``<sort_key>.json`` holds all stored summaries in that order.
+
+    Returns the place and document of each recording under each sort key.
+    """
+    ranked = stored_table(stored.ranked_documents(read_stored_summaries(spark, tables_dir)), "rankings")
+    write_json_arrays(ranked, "sort_key", ["position"], "document", out_dir or fresh_dir(spark, "published"))
+    return ranked
