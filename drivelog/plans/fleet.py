@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivelog.operators import approx
-from drivelog.sources.tables import read_frames
+from drivelog.operators import approx, driving
+from drivelog.sources.tables import read_drives, read_frames
 
 
 def approx_distinct_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,3 +21,13 @@ def approx_track_duration_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 def sample_frames(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible sample of about ``fraction`` of current frames."""
     return approx.sample_frames(read_frames(spark, tables_dir), fraction, seed)
+
+
+def fleet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours driven and encounters of the fleet and of each car, area and route."""
+    return driving.fleet_report(read_frames(spark, tables_dir), read_drives(spark, tables_dir))
+
+
+def hard_braking(spark: SparkSession, tables_dir: str, min_drop: float = 5, min_rate: float = 3) -> DataFrame:
+    """Where cars braked hard, with the signal and the road users then in view."""
+    return driving.hard_braking(read_frames(spark, tables_dir), min_drop, min_rate)

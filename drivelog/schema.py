@@ -136,6 +136,18 @@ API_REQUESTS = T.StructType(
     ]
 )
 
+# The drive log: which car made a recording, and where.
+DRIVES = T.StructType(
+    [
+        T.StructField("drive_id", T.LongType()),
+        T.StructField("record_name", T.StringType()),
+        T.StructField("vehicle_id", T.StringType()),
+        T.StructField("area", T.StringType()),
+        T.StructField("route", T.StringType()),
+        T.StructField("logged_at", T.TimestampType()),
+    ]
+)
+
 # Routes of the serving layer.
 FRAME_ROUTE = "/api_request_frame"
 RANK_ROUTE = "/api_spark_search"

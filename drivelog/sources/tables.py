@@ -33,3 +33,8 @@ def read_stored_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving layer's request log, form fields as logged."""
     return spark.read.schema(S.API_REQUESTS).parquet(table_path(tables_dir, "api_requests"))
+
+
+def read_drives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The drive log: entries that name the car, area and route of a recording."""
+    return spark.read.schema(S.DRIVES).parquet(table_path(tables_dir, "drives"))

@@ -39,7 +39,7 @@ def rows_of(df):
 def duck_rows(tables_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("frames", "recording_files", "stored_summaries", "api_requests"):
+    for t in ("frames", "recording_files", "stored_summaries", "api_requests", "drives"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
     rel = con.execute(sql)
     cols = [c[0] for c in rel.description]
