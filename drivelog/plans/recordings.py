@@ -101,6 +101,11 @@ def object_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.object_tracks(read_frames(spark, tables_dir))
 
 
+def multi_frame_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks by way of their first detections, for checks of ``object_tracks``, which is cheaper."""
+    return tracks.multi_frame_tracks(tracks.annotate_track_extents(read_frames(spark, tables_dir)))
+
+
 def annotate_track_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete detections with the extent of their whole track."""
     return tracks.annotate_track_extents(read_frames(spark, tables_dir))
