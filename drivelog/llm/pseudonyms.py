@@ -6,13 +6,15 @@ looks like, and passes the same check as, the original. Equal values get equal p
 documents, and different values get different ones.
 
 Defined cases: null stays null; values that fail their check are no personal data and stay; a
-value that appears again, in upper case or with other separators, keeps its pseudonym.
+value that appears again, in upper case or with other separators, keeps its pseudonym. Repeated
+rows get equal results, texts may have any length, and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 from math import isqrt
@@ -22,16 +24,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Country codes of one and of two digits; all others have three.
+SHORT_CODES = frozenset("1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
+ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # 1900 to 2099
 
 EMAIL = re.compile(r"[\w.+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}")
-SECRET = re.compile(r"\b(?=[0-9a-fA-F]*[0-9])(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{32,128}\b")
+SECRET = re.compile(r"\b(?=[0-9a-fA-F]*[0-9])(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{32,}\b")
+#: Access keys that start with a fixed sign of what they are.
+ACCESS_KEY = re.compile(r"\b(?P<prefix>AKIA|ASIA|gh[pousr]_|xox[abp]-|sk-)(?P<own>(?=[A-Za-z-]*[0-9])[0-9A-Za-z-]{16,})\b")
+IPV6 = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){3,7}[0-9A-Fa-f]{0,4}(?![\w:]|\.\d)")
 NUMBER = re.compile(
     r"""(?<![\w.-])(?:
       (?P<iban>[A-Za-z]{2}\d\d(?:[ ]?[0-9A-Za-z]{4}){2,7}(?:[ ]?[0-9A-Za-z]{1,3})?)(?!\w)
-    | (?P<phone>(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5})(?!\d)
+    | (?P<phone>(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}|\d{3}(?P<gap>[.-])\d{3}(?P=gap)\d{4})(?!\d)
     | (?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?![.]?\d)
-    | (?P<day>(?P<y>\d{4})-(?P<m>\d\d)-(?P<d>\d\d)|(?P<d2>\d\d)(?P<sep>[./])(?P<m2>\d\d)(?P=sep)(?P<y2>\d{4}))(?!\d)
+    | (?P<day>(?P<y>\d{4})(?P<sep1>[/-])(?P<m>\d\d)(?P=sep1)(?P<d>\d\d)|(?P<d2>\d\d)(?P<sep>[./])(?P<m2>\d\d)(?P=sep)(?P<y2>\d{4}))(?!\d)
     | (?P<ssn>\d{3}-\d\d-\d{4})(?![\d-])
     | (?P<card>\d(?:[ -]?\d){12,18})(?!\d)
     )""",
@@ -102,10 +110,10 @@ class Pseudonymiser:
         self.found += 1
         name, _, host = match[0].partition("@")
         letters, numbers = "abcdefghijklmnopqrstuvwxyz", "0123456789"
-        own = lambda c: numbers if c in numbers else letters if c in letters else c
-        plain = "".join(c if c in letters + numbers + ".+-_" else letters[ord(c) % 26] for c in name.lower())
+        own = lambda c: next((a for a in (numbers, letters, ACCENTED) if c in a), c)
+        plain = "".join(c.lower() if len(c.lower()) == 1 else c for c in name)
         new = self.symbols(plain, f"email@{host.lower()}", own)
-        return "".join(n.upper() if c.isupper() else n for c, n in zip(name, new, strict=False)) + "@" + host
+        return "".join(n.upper() if c.isupper() else n for c, n in zip(name, new, strict=True)) + "@" + host
 
     def secret(self, match: re.Match) -> str:
         self.found += 1
@@ -129,8 +137,7 @@ class Pseudonymiser:
         digits = re.sub(r"\D", "", value)
         if not 9 <= len(digits) <= 15:
             return None
-        country = re.match(r"\+(\d{1,3})(?=[ .(-])", value)
-        head = country[1] if country else ""
+        head = next((digits[:n] for n in (1, 2) if digits[:n] in SHORT_CODES), digits[:3]) if value[0] == "+" else ""
         return _refill(value, head + self.digits(digits[len(head) :], "phone"))
 
     def ip(self, value: str, _: re.Match) -> str | None:
@@ -162,12 +169,17 @@ class Pseudonymiser:
             number = dt.date(*parts).toordinal() - FIRST_DAY
         except ValueError:
             return None
-        if not 0 <= number < DAYS:
-            return None
-        new = dt.date.fromordinal(FIRST_DAY + self.feistel.permute(number, DAYS, "day"))
+        if 0 <= number < DAYS:
+            new = dt.date.fromordinal(FIRST_DAY + self.feistel.permute(number, DAYS, "day"))
+        else:  # other years stay among themselves
+            last = dt.date.max.toordinal()
+            while 0 <= (number := self.feistel.permute(number + FIRST_DAY - 1, last, "days") + 1 - FIRST_DAY) < DAYS:
+                pass
+            new = dt.date.fromordinal(number + FIRST_DAY)
         if match["y"]:
-            return new.isoformat()
-        return new.strftime("%m/%d/%Y" if swapped else f"%d{match['sep']}%m{match['sep']}%Y")
+            return new.isoformat().replace("-", match["sep1"])
+        first, second = (new.month, new.day) if swapped else (new.day, new.month)
+        return match["sep"].join((f"{first:02}", f"{second:02}", f"{new.year:04}"))
 
     def iban(self, value: str, _: re.Match) -> str | None:
         code = re.sub(" ", "", value).upper()
@@ -178,12 +190,29 @@ class Pseudonymiser:
         body = self.symbols(code[4:], f"iban{code[:2]}", own)
         return _refill(value, f"{code[:2]}{98 - remainder(f'{code[:2]}00{body}'):02}{body}")
 
+    def access_key(self, match: re.Match) -> str:
+        self.found += 1
+        sets = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        return match["prefix"] + self.symbols(match["own"], match["prefix"], lambda c: next((a for a in sets if c in a), c))
+
+    def ipv6(self, match: re.Match) -> str:
+        try:
+            address = int(ipaddress.IPv6Address(match[0]))
+        except ValueError:
+            return match[0]
+        if address < 2**16:  # no host of its own, as the local host
+            return match[0]
+        self.found += 1
+        return str(ipaddress.IPv6Address(self.feistel.permute(address, 2**128, "ipv6")))
+
     def text(self, text: str) -> str:
         if "@" in text:
             text = EMAIL.sub(self.email, text)
         if LIKELY.search(text):
             text = NUMBER.sub(self.number, text)
-        return SECRET.sub(self.secret, text)
+        if ":" in text:
+            text = IPV6.sub(self.ipv6, text)
+        return ACCESS_KEY.sub(self.access_key, SECRET.sub(self.secret, text))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
