@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivelog.operators import approx, driving
+from drivelog.operators import approx, coverage, driving
 from drivelog.sources.tables import read_drives, read_frames
 
 
@@ -31,3 +31,8 @@ def fleet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hard_braking(spark: SparkSession, tables_dir: str, min_drop: float = 5, min_rate: float = 3) -> DataFrame:
     """Where cars braked hard, with the signal and the road users then in view."""
     return driving.hard_braking(read_frames(spark, tables_dir), min_drop, min_rate)
+
+
+def select_test_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A small set of recordings that together show every traffic situation the fleet has met."""
+    return coverage.select_recordings(read_frames(spark, tables_dir))
