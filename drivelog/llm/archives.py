@@ -2,13 +2,15 @@
 
 Headers are grouped by payload digest to find the original of each payload. The captures are then
 joined with their originals: an original becomes a response record with its payload, any other
-capture of it a revisit record that refers to it. Archives are gzipped files of whole records,
-written and read by Spark, so they can lie in any store that Spark reaches.
+capture of it a revisit record that refers to it. Every record is a gzip member of its own, as WARC
+readers expect, so one can be read at its offset without the rest of its file. Archives are written
+and read by Spark, so they can lie in any store that Spark reaches.
 
 Defined cases: a null payload is an empty one; payloads shorter than ``least_bytes`` are always
 stored; of equal captures the one with the largest key is the original, and repeated rows of it
 are responses too; a null address is left out of the header; an empty table gives archives
-without records.
+without records; other columns are ignored, whatever their names; a very long payload makes its
+file that much longer.
 """
 
 from __future__ import annotations
@@ -25,7 +27,10 @@ from pyspark.sql import functions as F
 
 #: Payloads below this size are cheaper to store than to refer to.
 LEAST_BYTES = 1000
-MOST_RECORDS = 20_000
+#: Bytes of records that are written at once, and how many such blocks make a file.
+BLOCK_BYTES, BLOCKS = 4_000_000, 8
+#: Parts over which the captures of one payload are spread.
+PARTS = 32
 CRLF = "\r\n"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -37,15 +42,20 @@ def resolve_revisits(captures: DataFrame, least_bytes: int = LEAST_BYTES) -> Dat
     captures = captures.select("key", "url", F.coalesce("payload", F.lit("")).alias("payload")).withColumns(
         {"payload_digest": F.sha1(F.col("payload").cast("binary")), "payload_bytes": F.octet_length("payload").cast("long")}
     )
+    large = F.col("payload_bytes") >= least_bytes
     originals = (
-        captures.where(F.col("payload_bytes") >= least_bytes)
+        captures.where(large)
         .groupBy("payload_digest")
         .agg(F.max("key").alias("original"), F.count(F.lit(1)).alias("captures"))
         .where("captures > 1")
-        .drop("captures")
+        .select("payload_digest", "original", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
     )
+    # A payload may have very many captures, so they are joined with copies of its original in several parts.
+    parted = captures.where(large).withColumn("part", F.pmod(F.xxhash64("key"), F.lit(PARTS)).cast("int"))
+    joined = parted.join(originals, ["payload_digest", "part"], "left").drop("part")
+    small = captures.where(~large).withColumn("original", F.lit(None).cast(captures.schema["key"].dataType))
     revisit = F.col("original").isNotNull() & ~F.col("key").eqNullSafe(F.col("original"))
-    return captures.join(originals, "payload_digest", "left").select(
+    return joined.unionByName(small).select(
         "key",
         "url",
         "payload",
@@ -61,7 +71,7 @@ def _record_id(key: Column) -> Column:
 
 
 def write_archives(captures: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z") -> None:
-    """Write resolved captures as gzipped WARC files under ``path``, headers made anew."""
+    """Write resolved captures as WARC files of gzipped records under ``path``, headers made anew."""
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
         F.col("payload_bytes").cast("string"),
@@ -82,11 +92,34 @@ def write_archives(captures: DataFrame, path: str, date: str = "2024-01-01T00:00
         F.lit("Content-Type: application/http;msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string")),
     )
-    # The writer ends each value with one line end; a record ends with two.
-    record = F.concat(header, F.lit(CRLF * 2), F.col("block"), F.lit(CRLF))
-    captures.withColumn("block", block).select(record.alias("value")).write.options(
-        lineSep=CRLF, compression="gzip", maxRecordsPerFile=MOST_RECORDS
-    ).text(path)
+    record = F.concat(header, F.lit(CRLF * 2), F.col("block"), F.lit(CRLF * 2))
+    blocks = captures.withColumn("block", block).select(record.alias("record")).mapInArrow(_compressed, "members binary")
+    # Spark's text writer writes bytes as they are and a line end after each value; here that is a zero byte.
+    blocks.select(F.col("members").cast("string")).write.options(lineSep="\0", maxRecordsPerFile=BLOCKS).text(path)
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of gzip members, one for each record, without the zero byte that ends each block.
+
+    A member ends with the highest byte of its record's size, which is zero below 16 MB. A longer
+    record ends its block, and the zero byte after it is padding, which gzip readers skip.
+    """
+    block = lambda members: pa.RecordBatch.from_arrays([pa.array([b"".join(members)], pa.binary())], ["members"])
+    for batch in batches:
+        members, size = [], 0
+        for record in batch["record"]:
+            member = gzip.compress(record.as_py().encode(), 6, mtime=0)
+            members.append(member)
+            size += len(member)
+            if size >= BLOCK_BYTES or member[-1]:
+                yield block(_without_last_zero(members))
+                members, size = [], 0
+        if members:
+            yield block(_without_last_zero(members))
+
+
+def _without_last_zero(members: list[bytes]) -> list[bytes]:
+    return members if members[-1][-1] else [*members[:-1], members[-1][:-1]]
 
 
 def read_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -142,7 +175,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                             rows, size = [], 0
                 yield _batch(rows, kinds)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path).select("content")
     return files.mapInArrow(run, RECORDS)
 
 
