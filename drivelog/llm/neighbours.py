@@ -10,7 +10,8 @@ a few random planes. Several tables of cells bring every pair that counts togeth
 recall, and a pair is counted in the first table in which it shares a cell.
 
 Defined cases: equal vectors count as one and are linked with each other; vectors that are null,
-zero or hold null or non-finite components are linked with nothing; so are vectors of another length.
+zero or hold null or non-finite components are linked with nothing; vectors of different lengths are
+never linked; an empty table gives no rows; other columns are ignored, whatever their names.
 """
 
 from __future__ import annotations
@@ -66,28 +67,32 @@ def near_pairs(unit: np.ndarray, lines: np.ndarray, cosine: float) -> Iterator[t
         yield i, met[unit[met] @ unit[i] >= cosine]
 
 
-def _cells(vectors: DataFrame, tables: int, planes: int, width: int, seed: int) -> DataFrame:
+def _cells(vectors: DataFrame, tables: int, planes: int, seed: int) -> DataFrame:
     """``vectors`` with ``cells``, the number of its cell in each table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        normal = np.random.default_rng(seed).normal(size=(width, tables * planes))
         for batch in batches:
-            flat = batch["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), width)
-            side = (flat @ normal > 0).reshape(len(batch), tables, planes)
-            cells = (side * (1 << np.arange(planes))).sum(axis=2).astype(np.int32)
-            own = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * tables), pa.array(cells.ravel()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, own], [*batch.schema.names, "cells"])
+            widths = batch["width"].to_numpy()
+            for width in np.unique(widths).tolist():
+                alike = batch.filter(pa.array(widths == width))
+                normal = np.random.default_rng(seed).normal(size=(width, tables * planes))
+                flat = alike["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(len(alike), width)
+                side = (flat @ normal > 0).reshape(len(alike), tables, planes)
+                cells = (side * (1 << np.arange(planes))).sum(axis=2).astype(np.int32)
+                ends = pa.array(np.arange(len(alike) + 1, dtype=np.int32) * tables)
+                own = pa.ListArray.from_arrays(ends, pa.array(cells.ravel()))
+                yield pa.RecordBatch.from_arrays([*alike.columns, own], [*alike.schema.names, "cells"])
 
     return vectors.mapInArrow(run, vectors.withColumn("cells", F.array(F.lit(0))).schema)
 
 
-def _linked(tasks: DataFrame, cosine: float, width: int, seed: int) -> DataFrame:
+def _linked(tasks: DataFrame, cosine: float, seed: int) -> DataFrame:
     """Per task: the weight each vector is linked with (``n``), and links (``b``) that connect them."""
     kind = tasks.schema["vec_id"].dataType.simpleString()
 
     def run(_: tuple, table: pa.Table) -> pa.Table:
         ids, part = table["vec_id"].combine_chunks(), table["part"].to_numpy()
-        t, across = table["table"][0].as_py(), table["across"][0].as_py()
+        t, across, width = (table[name][0].as_py() for name in ("table", "across", "width"))
         unit = table["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), width)
         cells = np.stack(table["cells"].to_numpy())
         weight = table["weight"].to_numpy()
@@ -108,7 +113,7 @@ def _linked(tasks: DataFrame, cosine: float, width: int, seed: int) -> DataFrame
         second = pa.concat_arrays([pa.nulls(len(own), ids.type), ids.take(pa.array(b, pa.int64()))])
         return pa.table({"a": first, "b": second, "n": np.concatenate([n[own], np.zeros(len(a), np.int64)])})
 
-    return tasks.groupBy("table", "cell", "x", "y").applyInArrow(run, f"a {kind}, b {kind}, n long")
+    return tasks.groupBy("width", "table", "cell", "x", "y").applyInArrow(run, f"a {kind}, b {kind}, n long")
 
 
 def near_duplicates(vectors: DataFrame, cosine: float = 0.9, seed: int = 17) -> DataFrame:
@@ -116,26 +121,24 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9, seed: int = 17) ->
     size = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
     sized = vectors.select("vec_id", "embedding", size.alias("size"))
     usable = (F.col("size") > 0) & (F.col("size") < float("inf"))  # null and NaN sizes fail, too
-    width = sized.where(usable & ~F.isnan("size")).groupBy(F.size("embedding").alias("w")).count().orderBy(F.desc("count"), "w").first()
-    width = width["w"] if width else 0
-    right = usable & ~F.isnan("size") & (F.size("embedding") == width)
+    right = usable & ~F.isnan("size")
     unit = F.transform("embedding", lambda x: x.cast("double") / F.col("size"))
     own = sized.select("vec_id", F.when(right, unit).alias("embedding"))
     distinct = own.where("embedding is not null").groupBy("embedding").agg(
-        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("weight")
+        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("weight"), F.first(F.size("embedding")).alias("width")
     )
     distinct = stored(distinct, "vectors")
     planes = max(0, ceil(log2(max(1, distinct.count()) / CELL)))
-    celled = _cells(distinct, tables_needed(cosine, planes), planes, width, seed)
+    celled = _cells(distinct, tables_needed(cosine, planes), planes, seed)
     celled = celled.select("*", F.posexplode("cells").alias("table", "cell"))
     # A cell with too many vectors is split into parts, and every two parts meet in one task.
-    parts = celled.groupBy("table", "cell").agg(F.ceil(F.count(F.lit(1)) * 2 / MOST).alias("parts"))
+    parts = celled.groupBy("width", "table", "cell").agg(F.ceil(F.count(F.lit(1)) * 2 / MOST).alias("parts"))
     parts = parts.withColumn("parts", F.when(F.col("parts") <= 2, 1).otherwise(F.col("parts")))
-    celled = celled.join(parts, ["table", "cell"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
+    celled = celled.join(parts, ["width", "table", "cell"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
     tasks = celled.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     tasks = tasks.withColumns({"x": F.least("part", "other"), "y": F.greatest("part", "other"), "across": F.col("part") != F.col("other")})
     tasks = tasks.drop("parts", "other")
-    found = stored(_linked(tasks, cosine, width, seed), "links")
+    found = stored(_linked(tasks, cosine, seed), "links")
     counts = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     groups = connected_components(found.where("b is not null").select("a", "b"))
     by_vector = distinct.join(counts, distinct.vec_id == counts.node, "left").drop("node").join(groups, F.col("vec_id") == F.col("node"), "left")
