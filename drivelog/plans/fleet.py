@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivelog.operators import approx, coverage, driving
+from drivelog.operators import approx, coverage, driving, proximity
 from drivelog.sources.tables import read_drives, read_frames
 
 
@@ -36,3 +36,8 @@ def hard_braking(spark: SparkSession, tables_dir: str, min_drop: float = 5, min_
 def select_test_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A small set of recordings that together show every traffic situation the fleet has met."""
     return coverage.select_recordings(read_frames(spark, tables_dir))
+
+
+def nearest_drives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The other recording that passed closest to each recording, and where."""
+    return proximity.nearest_drives(read_frames(spark, tables_dir))
