@@ -5,6 +5,8 @@ recording with every range of it. Instead each range is exploded into the bucket
 point falls into one bucket, and the join is an equi-join on (keys, bucket) followed by the exact
 range test. Long ranges use wider buckets, so none covers more than about ``SPAN`` of them, however
 far apart its ends are; a point is repeated once for each width that ranges of its keys use.
+Widths grow in small steps, so a long range still covers many buckets. As a few points can match
+a great many ranges, points are spread over all tasks by bucket, however small they are.
 """
 
 from __future__ import annotations
@@ -14,18 +16,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Buckets that a range may cover before it uses buckets wider by this factor.
+#: Buckets that a range may cover before it uses wider ones.
 SPAN = 1024
+#: How much wider the buckets of each level are than those of the level below.
+WIDER = 16
 
 
 def _level(start: Column, end: Column, width: int) -> Column:
-    """0 for ranges of up to ``SPAN`` buckets of ``width``, 1 for up to ``SPAN`` times that, and so on."""
-    buckets = (end.cast("double") - start.cast("double")) / F.lit(float(width))
-    return F.greatest(F.ceil(F.log(float(SPAN), F.greatest(buckets, F.lit(1.0)))) - 1, F.lit(0)).cast("int")
+    """0 for ranges of up to ``SPAN`` buckets of ``width``, 1 for up to ``WIDER`` times that, and so on."""
+    spans = (end.cast("double") - start.cast("double")) / F.lit(float(width * SPAN))
+    return F.ceil(F.log(float(WIDER), F.greatest(spans, F.lit(1.0)))).cast("int")
 
 
 def _bucket(value: Column, level: Column, width: int) -> Column:
-    return F.floor(value / (F.lit(float(width)) * F.pow(F.lit(float(SPAN)), level))).cast("bigint")
+    return F.floor(value / (F.lit(float(width)) * F.pow(F.lit(float(WIDER)), level))).cast("bigint")
 
 
 def point_in_range(
@@ -56,6 +60,8 @@ def point_in_range(
     r = r.withColumn("_bucket", F.explode(F.sequence(_bucket(lo, level, width), _bucket(hi, level, width))))
     p = points.where(F.col(point).isNotNull()).join(levels, list(keys)).withColumn("_level", F.explode("_levels"))
     p = p.drop("_levels").withColumn("_bucket", _bucket(F.col(point), level, width))
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    p = p.repartition(tasks, *keys, "_level", "_bucket")
     return (
         p.join(r, [*keys, "_level", "_bucket"])
         .where((F.col(point) >= F.col(start)) & (F.col(point) <= F.col(end)))

@@ -2,6 +2,7 @@
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from drivelog.operators.ranges import overlapping_ranges, point_in_range
 
@@ -52,3 +53,11 @@ def test_ranges_of_any_length(spark):
     other = r.toDF("k", "other", "s2", "e2")
     pairs = sorted((row.rid, row.other) for row in overlapping_ranges(r, other, ["k"], ("s", "e"), ("s2", "e2")).collect())
     assert pairs == [(a, b) for a in range(1, 5) for b in range(1, 5)]
+
+
+def test_long_ranges_are_matched_by_many_tasks(spark):
+    p = spark.range(0, 200_000, 100, 1).select(F.lit("a").alias("k"), F.col("id").alias("v"))
+    r = spark.createDataFrame([("a", i, i, 199_999) for i in range(5)], "k string, rid int, s bigint, e bigint")
+    tasks = point_in_range(p, r, ["k"], "v", "s", "e").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(t["count"] for t in tasks) == 5 * 2000 - 4
+    assert max(t["count"] for t in tasks) < 5000
