@@ -1,13 +1,15 @@
 """JSON array files: one for each name, in order, whole and readable in ranges."""
 
 import json
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from drivelog import schema as S
 from drivelog.plans.store import reload_exported_recordings
 from drivelog.plans.summaries import publish_rankings
-from drivelog.sources.arrays import read_json_arrays, write_json_arrays
+from drivelog.sources.arrays import _whole_text, read_json_arrays, write_json_arrays
 from drivelog.sources.export import write_recordings
 from tests.helpers import LOAD, frame, frames_df
 
@@ -27,6 +29,18 @@ def test_one_file_for_each_name(spark, tmp_path):
     assert write_json_arrays(elements.limit(0), "name", ["i"], "value", str(tmp_path / "none")).count() == 0
 
 
+def test_a_whole_text_is_held_once(tmp_path):
+    text = '["é"]' * 2_000_000
+    (tmp_path / "long.json").write_text(text)
+    size, before = len(text.encode()), pa.total_allocated_bytes()
+    tracemalloc.start()
+    found = _whole_text(tmp_path.as_uri(), "long.json")
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak + pa.total_allocated_bytes() - before < 1.2 * size
+    assert found.to_pylist() == [text]
+
+
 def test_recordings_are_named_after_themselves(spark, tmp_path):
     frames = frames_df(spark, [frame(n, i, 9 - i, 1e9 + i, "RED") for n in ("record_1", "run 2") for i in range(4)])
     write_recordings(frames, str(tmp_path))
