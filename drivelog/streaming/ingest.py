@@ -8,10 +8,14 @@ from pyspark.sql import types as T
 
 from drivelog import schema as S
 from drivelog.session import stored
+from drivelog.sources.buckets import bucket_of
 from drivelog.sources.landing import inspect_files, load_files, parse_files, quarantined, record_name_from_file
 from drivelog.sources.store import read_store, stamp_load, write_frames
 from drivelog.streaming.versions import read_batches, run_to_end, write_batch
 
+#: Folders into which a micro-batch's landing files are sorted, however many recordings they feed.
+LANDED_BUCKETS = 64
+
 
 def read_file_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """Landing files (file_name, content, modified_at) as a stream, oldest first."""
@@ -23,23 +27,19 @@ def maintain_store(stream: DataFrame, landed_root: str, store_path: str, quarant
 
     A recording may be split over files that arrive in different batches, and its frame
     positions run over all its files in file-name order. So each batch keeps its files under
-    ``landed_root`` (partitioned by recording) and reloads every touched recording from all its
+    ``landed_root`` (in buckets of recordings) and reloads every touched recording from all its
     landed files, replacing that recording in the store. Replaying a batch rewrites the same
     recordings with the same frames, so a restart neither drops nor repeats frames.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         named = batch.withColumn("record_name", record_name_from_file("file_name"))
-        write_batch(named, landed_root, batch_id, partition_by=["record_name"])
+        named = named.withColumn("part", bucket_of(F.col("record_name"), LANDED_BUCKETS))
+        write_batch(named, landed_root, batch_id, partition_by=["part"])
         quarantined(batch).write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/batch={batch_id}")
-        touched = named.select("record_name").distinct()
-        landed_schema = T.StructType(
-            S.RECORDING_FILES.fields
-            + [T.StructField("batch", T.IntegerType()), T.StructField("record_name", T.StringType())]
-        )
-        landed = read_batches(spark, landed_root, landed_schema)
-        landed = landed.withColumn("record_name", F.coalesce("record_name", F.lit("")))  # no folder can be named ''
-        landed = landed.join(touched, "record_name", "left_semi")
+        touched = named.select("part", "record_name").distinct()
+        landed_schema = T.StructType([*named.schema.fields, T.StructField("batch", T.IntegerType())])
+        landed = read_batches(spark, landed_root, landed_schema).join(touched, ["part", "record_name"], "left_semi")
         files = stored(parse_files(landed.select(*[f.name for f in S.RECORDING_FILES.fields])), "parsed")
         write_frames(stamp_load(load_files(files)), store_path, replace="recordings")
 
