@@ -2,6 +2,7 @@
 
 import json
 import tracemalloc
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from drivelog import schema as S
 from drivelog.plans.store import reload_exported_recordings
 from drivelog.plans.summaries import publish_rankings
+from drivelog.session import checkpoint_root
 from drivelog.sources.arrays import _whole_text, read_json_arrays, write_json_arrays
 from drivelog.sources.export import write_recordings
 from tests.helpers import LOAD, frame, frames_df
@@ -29,6 +31,17 @@ def test_one_file_for_each_name(spark, tmp_path):
     assert write_json_arrays(elements.limit(0), "name", ["i"], "value", str(tmp_path / "none")).count() == 0
 
 
+def test_parts_take_little_room(spark, tmp_path):
+    elements = spark.range(20_000).select(F.lit("a").alias("name"), "id", F.format_string('{"i": %d, "type": "VEHICLE"}', "id").alias("value"))
+    parts = Path(checkpoint_root(spark).removeprefix("file:")) / "drivelog"
+    before = set(parts.glob("array-parts-*"))
+    write_json_arrays(elements, "name", ["id"], "value", str(tmp_path))
+    (own,) = set(parts.glob("array-parts-*")) - before
+    size = (tmp_path / "a.json").stat().st_size
+    assert 0 < sum(f.stat().st_size for f in own.rglob("part-*")) < size / 3
+    assert [d["i"] for d in json.loads((tmp_path / "a.json").read_text())] == list(range(20_000))
+
+
 def test_a_whole_text_is_held_once(tmp_path):
     text = '["é"]' * 2_000_000
     (tmp_path / "long.json").write_text(text)
