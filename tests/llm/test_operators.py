@@ -292,6 +292,23 @@ def test_guesses_equal_a_search():
         assert dict(zip(at.tolist(), zip(kind.tolist(), right.tolist()))) == expected
 
 
+def test_styles_come_from_all_texts(spark):
+    texts = [f"aaa{chr(99 + i % 20)}aabb" for i in range(4500)]
+    again, centres = mixing.learn_texts(docs_of(spark, [*texts, None, ""]))
+    assert again.shape == (2, 18) and len(centres) == 1
+    assert np.allclose(centres[0], mixing.letter_shares(pa.array(texts)).mean(axis=0), atol=1e-5)
+
+
+def test_a_frequent_word_counts_in_full():
+    """The correcting map sees every bit of a word as often as the word comes."""
+    counts = np.ones((len(mixing.ORDERS), 1 << mixing.TABLE_BITS, 2), np.float32)
+    model = mixing.Model(np.zeros((1, 256)), mixing.letter_code(np.ones(256)), counts, mixing.new_mixer(), 0.01, np.zeros((2, 18)))
+    one = np.array([0])
+    word, mixer = mixing.Spelling(np.frombuffer(b"a", np.uint8), one, one + 1, one, one), mixing.new_mixer()
+    mixing.learn(mixer, model, word, np.array([1_000_000]))
+    assert mixer.seen.sum() == 1_000_000 * len(mixing._bits(word, model.code)[1])
+
+
 def test_spellings_share_one_probability():
     """All words of two letters, and those that go on, have no more than probability 1 together."""
     letters = np.ones(256)
