@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from drivelog.operators.proximity import nearest_drives
+from drivelog.operators.proximity import _positions, nearest_drives, squares_to_compare
 from tests.helpers import LOAD, frames_df
 
 
@@ -48,3 +48,14 @@ def test_nearest_drives(spark):
 @pytest.mark.parametrize("rows", [[], [placed("alone", 0, 1.0, 2.0), placed("alone", 1, 5.0, 2.0)], [placed(n, 0, 3.0, -4.0) for n in "cab"]])
 def test_few_drives(spark, rows):
     check(spark, rows)
+
+
+def test_standing_drives_compare_few_places(spark):
+    # Both stood still, each at 144 places, and 20 units apart.
+    rows = [placed(n, 12 * i + j, x + i / 100, 0.01 * j) for n, x in (("a", 1.0), ("b", 21.0)) for i in range(12) for j in range(12)]
+    pairs, own, near = squares_to_compare(_positions(frames_df(spark, rows)))
+    mine = own.withColumnsRenamed({"cx": "qx", "cy": "qy"}).select("record_name", "qx", "qy")
+    others = near.withColumnsRenamed({"cx": "lx", "cy": "ly", "record_name": "other"}).select("lx", "ly", "other")
+    compared = pairs.join(mine, ["record_name", "qx", "qy"]).join(others, ["lx", "ly"]).where("other != record_name")
+    assert 0 < compared.count() < 2 * 12 * 40
+    check(spark, rows)
