@@ -14,6 +14,8 @@ block (a bounded sort), and then combine per-block results, which are small: a f
 - :func:`with_neighbours` attaches one column of the rows before and after, likewise.
 - :func:`carried_forward` fills nulls with the last value before them, and :func:`running_totals`
   adds up columns along a position, both likewise.
+
+Where rows are many or large, ``tasks`` says into how many tasks to deal the blocks (see :func:`tasks_for`).
 """
 
 from __future__ import annotations
@@ -25,6 +27,17 @@ from pyspark.sql import functions as F
 
 # Positions per block. A block is sorted in one task, so this bounds the rows of any one sort.
 BLOCK_SIZE = 1 << 18
+# Frames whose objects one task sorts or counts, about. It bounds a task's memory however many frames there are.
+TASK_FRAMES = 25_000
+
+
+def tasks_for(frames: DataFrame) -> int:
+    """Into how many tasks to deal rows made from the objects of ``frames``."""
+    return max(1, -(-frames.count() // TASK_FRAMES))
+
+
+def _dealt(df: DataFrame, tasks: int | None, keys: Sequence[str]) -> DataFrame:
+    return df if tasks is None else df.repartition(tasks, *keys)
 
 
 def block_of(pos: Column | str, block_size: int = BLOCK_SIZE) -> Column:
@@ -146,6 +159,7 @@ def ordinal(
     order: Sequence[Column],
     name: str,
     base: int = 0,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the rank of each row within ``group`` by ``order``, starting at ``base``.
 
@@ -156,6 +170,7 @@ def ordinal(
     group = list(group)
     names = [f"_ob{i}" for i in range(len(blocks))]
     d = df.select("*", *[b.alias(n) for b, n in zip(blocks, names)])
+    d = _dealt(d, tasks, [*group, *names])
     d = d.withColumn("_rn", F.row_number().over(Window.partitionBy(*group, *names).orderBy(*order)))
     counts = d.groupBy(*group, *names).agg(F.count(F.lit(1)).alias("_n"))
     by_block = Window.partitionBy(*group).orderBy(*names) if group else Window.orderBy(*names)
@@ -175,6 +190,7 @@ def with_previous(
     cols: Sequence[str],
     name: str = "prev",
     block_size: int = BLOCK_SIZE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``name``: a struct of ``pos`` and ``cols`` from the previous row in ``pos`` order.
 
@@ -183,7 +199,7 @@ def with_previous(
     """
     group = list(group)
     point = F.struct(F.col(pos).alias(pos), *[F.col(c).alias(c) for c in cols])
-    b = df.withColumn("_block", block_of(pos, block_size)).withColumn("_pt", point)
+    b = _dealt(df.withColumn("_block", block_of(pos, block_size)), tasks, [*group, "_block"]).withColumn("_pt", point)
     b = b.withColumn("_lag", F.lag("_pt").over(Window.partitionBy(*group, "_block").orderBy(pos)))
     last = b.groupBy(*group, "_block").agg(F.max_by("_pt", pos).alias("_last"))
     by_block = Window.partitionBy(*group).orderBy("_block") if group else Window.orderBy("_block")
@@ -217,11 +233,11 @@ def with_neighbours(df: DataFrame, group: Sequence[str], pos: str, col: str, blo
 
 
 def carried_forward(
-    df: DataFrame, group: Sequence[str], pos: str, col: str, block_size: int = BLOCK_SIZE
+    df: DataFrame, group: Sequence[str], pos: str, col: str, block_size: int = BLOCK_SIZE, tasks: int | None = None
 ) -> DataFrame:
     """``df`` with each null in ``col`` replaced by the last value before it in ``pos`` order, if any."""
     group = list(group)
-    b = df.withColumn("_block", block_of(pos, block_size))
+    b = _dealt(df.withColumn("_block", block_of(pos, block_size)), tasks, [*group, "_block"])
     so_far = Window.partitionBy(*group, "_block").orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     last = b.groupBy(*group, "_block").agg(F.max_by(col, F.when(F.col(col).isNotNull(), F.col(pos))).alias("_last"))

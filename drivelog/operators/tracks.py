@@ -14,6 +14,7 @@ from drivelog.functions import epoch_text
 from drivelog.operators.current import LOAD_KEYS, keep_latest
 from drivelog.operators.detections import DETECTION_COLUMNS, drop_incomplete, load_detections
 from drivelog.operators.ordering import group_position
+from drivelog.operators.sequence import tasks_for
 
 TRACK_KEYS = ["record_name", "id", "type"]
 TRACK_COLUMNS = ["record_name", "id", "type", "start_time", "end_time", "start_frame", "end_frame"]
@@ -95,9 +96,11 @@ def duplicate_first_frame_tracks(frames: DataFrame) -> DataFrame:
     """Tracks whose object is listed more than once in its first frame number.
 
     Detections are first counted per (track, frame number), then each track keeps the count at its
-    least frame number: two aggregations, both combined map-side.
+    least frame number. Nearly every detection is a group of its own at first, so they are dealt out by track before
+    that, into as many tasks as the frames need.
     """
-    per_frame = load_detections(frames).groupBy(*LOAD_KEYS, "id", "type", "frameID").agg(
+    detections = load_detections(frames).repartition(tasks_for(frames), *LOAD_KEYS, "id", "type")
+    per_frame = detections.groupBy(*LOAD_KEYS, "id", "type", "frameID").agg(
         F.count(F.lit(1)).alias("n")
     )
     per_track = per_frame.groupBy(*LOAD_KEYS, "id", "type").agg(
