@@ -6,7 +6,7 @@ from drivelog.operators import sequence, sightings, tracks
 from tests.helpers import frame, frames_df, rows_of
 
 
-@pytest.mark.parametrize("operator", [tracks.duplicate_first_frame_tracks, sightings.object_appearances])
+@pytest.mark.parametrize("operator", [tracks.duplicate_first_frame_tracks, sightings.object_appearances, sightings.track_gaps])
 def test_tasks_grow_with_the_frames(spark, monkeypatch, operator):
     twice = [("1", "VEHICLE", 1e9), ("1", "VEHICLE", 1e9)]
     frames = frames_df(spark, [frame(r, i, i, 1e9 + i, objects=twice if i % 20 < 5 else []) for r in "abc" for i in range(44)])
