stream_ingest_files: parse landing files once and read the store less

Symptom: Each micro-batch parsed its landing files twice, the final result parsed them all again, and every change of the store read all stored rows of the touched buckets three times.
Evidence: With 1,050,080 stored frames and 535 landing files the stream read 21,012,030 rows, shuffled 690 MB, used 2243 task seconds per GB and took 1.10 GB of disk.
Fix: Landing files are kept parsed. Block counts of recordings that stay are copied instead of counted again, filled buckets are known from the new rows, and loaded names are stored first so that frames need no shuffle. A stream that was started before this needs to start anew, with new folders.
Effect: at 1 GB of input CPU 2368 -> 1624 s, shuffle 7.07 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 11.75 -> 11.46 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 10014 -> 6640 s, shuffle 42.09 -> 23.34 GB, spill 14.72 -> 14.72 GB, read 68.19 -> 63.29 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 2182 -> 1868 s, shuffle 7.45 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 12.17 -> 11.86 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from drivelog import schema as S
 from drivelog.session import stored
 from drivelog.sources.buckets import bucket_of
-from drivelog.sources.landing import inspect_files, load_files, parse_files, quarantined, record_name_from_file
+from drivelog.sources.landing import inspect_files, load_files, parse_files, quarantined
 from drivelog.sources.store import read_store, stamp_load, write_frames
 from drivelog.streaming.versions import read_batches, run_to_end, write_batch
 
@@ -26,28 +26,28 @@ def maintain_store(stream: DataFrame, landed_root: str, store_path: str, quarant
     """Ingest each micro-batch of landing files into the frame store.
 
     A recording may be split over files that arrive in different batches, and its frame
-    positions run over all its files in file-name order. So each batch keeps its files under
-    ``landed_root`` (in buckets of recordings) and reloads every touched recording from all its
-    landed files, replacing that recording in the store. Replaying a batch rewrites the same
+    positions run over all its files in file-name order. So each batch keeps its files, parsed
+    once, under ``landed_root`` (in buckets of recordings) and reloads every touched recording from
+    all its landed files, replacing that recording in the store. Replaying a batch rewrites the same
     recordings with the same frames, so a restart neither drops nor repeats frames.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        named = batch.withColumn("record_name", record_name_from_file("file_name"))
-        named = named.withColumn("part", bucket_of(F.col("record_name"), LANDED_BUCKETS))
-        write_batch(named, landed_root, batch_id, partition_by=["part"])
-        quarantined(batch).write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/batch={batch_id}")
-        touched = named.select("part", "record_name").distinct()
-        landed_schema = T.StructType([*named.schema.fields, T.StructField("batch", T.IntegerType())])
+        parsed = parse_files(batch).withColumn("part", bucket_of(F.col("record_name"), LANDED_BUCKETS))
+        write_batch(parsed, landed_root, batch_id, partition_by=["part"])
+        landed_schema = T.StructType([*parsed.schema.fields, T.StructField("batch", T.IntegerType())])
+        arrived = read_batches(spark, landed_root, landed_schema, batch_id, batch_id + 1)
+        quarantined(arrived).write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/batch={batch_id}")
+        touched = arrived.select("part", "record_name").distinct()
         landed = read_batches(spark, landed_root, landed_schema).join(touched, ["part", "record_name"], "left_semi")
-        files = stored(parse_files(landed.select(*[f.name for f in S.RECORDING_FILES.fields])), "parsed")
-        write_frames(stamp_load(load_files(files)), store_path, replace="recordings")
+        write_frames(stamp_load(load_files(landed)), store_path, replace="recordings")
 
     run_to_end(stream.writeStream, process, checkpoint)
 
 
 def streamed_ingest(spark: SparkSession, landed_root: str, store_path: str) -> DataFrame:
     """The stored frames of every recording the stream loaded."""
-    files = read_batches(spark, landed_root).select(*[f.name for f in S.RECORDING_FILES.fields])
-    loaded = inspect_files(files).where(F.col("status") == "ok").select("record_name").distinct()
+    files = inspect_files(read_batches(spark, landed_root))
+    # Stored first, so that their size is known and a short list of names does not make frames be shuffled.
+    loaded = stored(files.where(F.col("status") == "ok").select("record_name").distinct(), "names")
     return read_store(spark, store_path).join(loaded, "record_name", "left_semi").select(*S.LOADED_COLUMNS)

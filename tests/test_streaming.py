@@ -64,3 +64,29 @@ def test_stream_loads_a_recording_without_a_name(spark):
     ingest.maintain_store(files, f"{root}/landed", f"{root}/store", f"{root}/quarantine", f"{root}/ck")
     got = {(r.record_name, r.sequenceNum) for r in ingest.streamed_ingest(spark, f"{root}/landed", f"{root}/store").collect()}
     assert got == {("", 4), ("b", 5)}
+
+
+def test_landing_files_are_parsed_once(spark, monkeypatch):
+    from drivelog import schema as S
+    from drivelog.sources import landing
+    from drivelog.streaming import ingest
+
+    parsed, parse = [], landing.parse_files
+    for module in (landing, ingest):
+        monkeypatch.setattr(module, "parse_files", lambda files: parsed.append(sorted(r.file_name for r in files.collect())) or parse(files))
+    root = fresh_dir(spark, "test-parsed-once")
+    # Made up for the test: a recording split over two batches, an empty file and two broken ones, one of a stored recording.
+    batches = [
+        [("a.2.json", '[{"sequenceNum": 3}]', A), ("b.json", '[{"sequenceNum": 5}]', A), ("c.json", "[]", A)],
+        [("a.1.json", '[{"sequenceNum": 1}, {"sequenceNum": 2}]', B), ("b.again.json", "[{", B), ("d.json", None, B)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, S.RECORDING_FILES).coalesce(1).write.parquet(f"{root}/landing/{i}")
+        files = ingest.read_file_stream(spark, f"{root}/landing/*")
+        ingest.maintain_store(files, f"{root}/landed", f"{root}/store", f"{root}/quarantine", f"{root}/ck")
+    frames = ingest.streamed_ingest(spark, f"{root}/landed", f"{root}/store")
+    got = sorted((r.record_name, r.frame_pos, r.source_file, r.sequenceNum) for r in frames.collect())
+    assert got == [("a", 0, "a.1.json", 1), ("a", 1, "a.1.json", 2), ("a", 2, "a.2.json", 3), ("b", 0, "b.json", 5)]
+    bad = spark.read.parquet(f"{root}/quarantine").select("batch", "file_name", "reason").collect()
+    assert sorted(map(tuple, bad)) == [(1, "b.again.json", "not a JSON array"), (1, "d.json", "no readable content")]
+    assert parsed == [["a.2.json", "b.json", "c.json"], ["a.1.json", "b.again.json", "d.json"]]
