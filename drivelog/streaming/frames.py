stream_summaries: read each micro-batch and its state less often

Symptom: A micro-batch was read again for every state table and result that needed the names in it, and the aggregates of all loads were merged anew for counts, tracks and signal intervals.
Evidence: Over 103,951 frames the stream read 2,461,271 rows, shuffled 48 MB and used 146 task seconds, 92 of them CPU.
Fix: The names and blocks a micro-batch touched come from the few columns already written for it. The latest loads are found once, from marker rows, and only their tracks and signal pieces are read.
Effect: at 1 GB of input CPU 2051 -> 1792 s, shuffle 5.65 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 14.07 -> 9.41 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 177 -> 174 MB; at 6 GB of input CPU 5649 -> 5016 s, shuffle 34.82 -> 28.22 GB, spill 14.89 -> 13.73 GB, read 66.12 -> 42.83 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 2523 -> 1848 s, shuffle 7.71 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 15.11 -> 10.32 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 906 -> 174 MB.

@@ -30,6 +30,7 @@ from drivelog.operators.current import LOAD_KEYS
 from drivelog.operators.sequence import BLOCK_SIZE, block_of, block_pieces, stitch_pieces
 from drivelog.operators.signals import INTERVAL_COLUMNS, intervals_of_runs, signal_frames
 from drivelog.operators.summaries import assemble_summaries, encounters_from
+from drivelog.session import stored
 from drivelog.streaming.versions import newest, read_batches, run_to_end, write_batch
 
 AGGREGATE_KEYS = ["record_name", "loaded_at", "id", "type"]
@@ -160,33 +161,41 @@ def _update_state(batch: DataFrame, batch_id: int, state_root: str, block_size:
     root = state_root.rstrip("/")
     scalars = signal_frames(batch).withColumn("block", block_of("frame_pos", block_size)).withColumn("part", _bucket())
     write_batch(scalars, f"{root}/seen", batch_id, partition_by=["part"])
-    touched_blocks = scalars.select("part", "record_name", "loaded_at", "block").distinct()
+    # From here on the few columns just written stand for the batch, whose frames would be read whole.
+    arrived = read_batches(spark, f"{root}/seen", SEEN_SCHEMA, batch_id, batch_id + 1)
+    touched_blocks = arrived.select("part", "record_name", "loaded_at", "block").distinct()
     seen = read_batches(spark, f"{root}/seen", SEEN_SCHEMA).join(
         touched_blocks, ["part", "record_name", "loaded_at", "block"], "left_semi"
     )
     pieces = block_pieces(seen, LOAD_KEYS, "frame_pos", "indicator", ["seq", "ts"], block_size)
     write_batch(pieces.withColumn("part", _bucket()), f"{root}/pieces", batch_id, partition_by=["part"])
     write_batch(load_aggregates(batch).withColumn("part", _bucket()), f"{root}/partials", batch_id, partition_by=["part"])
-    return batch.select("record_name", _bucket()).distinct()
+    return stored(arrived.select("record_name", "part").distinct(), "touched")
 
 
 def _state_of(spark: SparkSession, state_root: str, touched: DataFrame):
-    """Current frame counts, intervals and tracks of the touched recordings, from the state."""
+    """Current frame counts, intervals and tracks of the touched recordings, from the state.
+
+    The latest loads are found first, from the marker rows alone, and stored: one row per touched
+    recording. Tracks and signal pieces are then read for these loads only.
+    """
     root = state_root.rstrip("/")
-    partials = read_batches(spark, f"{root}/partials").join(touched, ["part", "record_name"], "left_semi")
-    merged = partials.groupBy(*AGGREGATE_KEYS).agg(
-        F.min("start_frame").alias("start_frame"),
-        F.max("end_frame").alias("end_frame"),
-        F.min("start_ts").alias("start_ts"),
-        F.max("end_ts").alias("end_ts"),
-        F.sum("n").alias("n"),
-    )
-    latest = _latest_load(merged)
+    partials = read_batches(spark, f"{root}/partials")
+    markers = partials.where(F.col("id").isNull()).join(touched, ["part", "record_name"], "left_semi")
+    latest = _latest_load(markers.groupBy(*AGGREGATE_KEYS).agg(F.sum("n").alias("n")))
+    latest = stored(latest.withColumn("part", _bucket()), "latest")
     counts = latest.select("record_name", F.col("frame_count").cast("bigint").alias("frame_count"))
-    loads = latest.select("record_name", "loaded_at")
+    load = ["part", *LOAD_KEYS]
     tracks = (
-        merged.where(F.col("id").isNotNull())
-        .join(loads, LOAD_KEYS, "left_semi")
+        partials.where(F.col("id").isNotNull())
+        .join(latest, load, "left_semi")
+        .groupBy(*AGGREGATE_KEYS)
+        .agg(
+            F.min("start_frame").alias("start_frame"),
+            F.max("end_frame").alias("end_frame"),
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+        )
         .where(F.col("start_frame") != F.col("end_frame"))
         .select(
             "record_name",
@@ -198,10 +207,7 @@ def _state_of(spark: SparkSession, state_root: str, touched: DataFrame):
             "end_frame",
         )
     )
-    pieces = newest(
-        read_batches(spark, f"{root}/pieces").join(touched, ["part", "record_name"], "left_semi"),
-        ["record_name", "loaded_at", "_block"],
-    ).join(loads, LOAD_KEYS, "left_semi")
+    pieces = newest(read_batches(spark, f"{root}/pieces").join(latest, load, "left_semi"), [*LOAD_KEYS, "_block"])
     found = stitch_pieces(pieces, LOAD_KEYS, "indicator", ["seq", "ts"])
     intervals = intervals_of_runs(
         found.where((F.col("indicator") == 1) & (F.col("frames") >= S.MIN_SIGNAL_FRAMES))

@@ -90,3 +90,20 @@ def test_landing_files_are_parsed_once(spark, monkeypatch):
     bad = spark.read.parquet(f"{root}/quarantine").select("batch", "file_name", "reason").collect()
     assert sorted(map(tuple, bad)) == [(1, "b.again.json", "not a JSON array"), (1, "d.json", "no readable content")]
     assert parsed == [["a.2.json", "b.json", "c.json"], ["a.1.json", "b.again.json", "d.json"]]
+
+
+def test_a_batch_is_read_for_its_scalars_and_aggregates_only(spark, monkeypatch):
+    read, written = [], sf.write_batch
+
+    def write(df, root, batch_id, partition_by=()):
+        read.append((root.rsplit("/", 1)[1], "LogicalRDD" in df._jdf.queryExecution().analyzed().toString() or "landing" in "".join(df.inputFiles())))
+        written(df, root, batch_id, partition_by)
+
+    monkeypatch.setattr(sf, "write_batch", write)
+    root = fresh_dir(spark, "test-read-once")
+    old = [frame("r", i, i, 1.0 + i, "RED", [("7", "VEHICLE", 1.0 + i)], loaded_at=A) for i in range(4)]
+    new = [frame("r", i, i, 1.0 + i, "None", [("8", "VEHICLE", 1.0 + i)], loaded_at=B) for i in range(3)]
+    _land(spark, f"{root}/landing", [old, new[:2], new[2:]])
+    sf.maintain_summaries(sf.read_frame_stream(spark, f"{root}/landing"), f"{root}/state", f"{root}/out", f"{root}/ck")
+    assert read == [("seen", True), ("pieces", False), ("partials", True), ("out", False)] * 3
+    assert rows_of(sf.streamed_summaries(spark, f"{root}/out")) == rows_of(summarize(frames_df(spark, old + new)))
